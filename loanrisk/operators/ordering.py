@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.sources.workspace import cut_lineage
+
 
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -45,14 +46,17 @@ def running_totals(
 
     "Earlier" means smaller in ``order_by`` within the same ``group_by`` values; the
     ordering must be total (add a unique tie-breaker column).  NULL group values are a
-    group of their own.
+    group of their own.  Pass only the columns needed (keys and values): the input is
+    written once to the checkpoint folder.
     """
     order_by, values, group_by = _names(order_by), _names(values), _names(group_by)
     n = _partitions(df, partitions)
-    tagged = (
+    # Range bounds come from sampling, so two evaluations of the same plan may cut the
+    # rows differently.  The tagged rows are written once (a reliable checkpoint) and
+    # both the partition totals and the local windows read that one copy.
+    tagged = cut_lineage(
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group_by + order_by])
         .withColumn("_pid", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     part = tagged.groupBy(*group_by, "_pid").agg(
         *[F.sum(v).alias(f"_tot_{v}") for v in values]
@@ -101,6 +105,27 @@ def with_ordinal(
     return out.withColumnRenamed("_one_before", name).drop("_one")
 
 
+def with_ordinal_by_key(
+    df: DataFrame,
+    key: str,
+    order_by: Sequence[str] | str,
+    group_by: Sequence[str] | str = (),
+    name: str = "ordinal",
+) -> DataFrame:
+    """``with_ordinal`` computed on the narrow (key, order, group) columns and joined back.
+
+    ``key`` must be unique in ``df``; only the narrow columns go through the checkpoint.
+    """
+    order_by, group_by = _names(order_by), _names(group_by)
+    cols = list(dict.fromkeys([key, *group_by, *[c for c in order_by if c in df.columns]]))
+    narrow = df.select(*cols)
+    extra = [c for c in order_by if c not in df.columns]
+    if extra:
+        raise ValueError(f"order columns {extra} are not in the table")
+    ranked = with_ordinal(narrow, order_by, group_by, name).select(key, name)
+    return df.join(ranked, key, "inner")
+
+
 def hash_order_key(key: str = "loan_id", seed: int | str = 0) -> Column:
     """Seeded shuffle key: lower-case hex MD5 of ``'<key>:<seed>'``.
 

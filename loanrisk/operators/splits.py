@@ -13,12 +13,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.ordering import hash_order_key, with_ordinal
+from loanrisk.operators.ordering import hash_order_key, with_ordinal, with_ordinal_by_key
 
 
 def shuffled_ordinal(df: DataFrame, key: str, seed, group_by=(), name: str = "ordinal") -> DataFrame:
-    keyed = df.withColumn("_shuffle", hash_order_key(key, seed))
-    return with_ordinal(keyed, ["_shuffle", key], group_by, name).drop("_shuffle")
+    """Position in the seeded shuffled order; ``key`` must be unique."""
+    group_by = [group_by] if isinstance(group_by, str) else list(group_by)
+    narrow = df.select(key, *group_by).withColumn("_shuffle", hash_order_key(key, seed))
+    ranked = with_ordinal(narrow, ["_shuffle", key], group_by, name).select(key, name)
+    return df.join(ranked, key, "inner")
 
 
 def holdout_split(df: DataFrame, key: str = "loan_id", test: float = 0.3, seed=3407,
@@ -48,7 +51,7 @@ def stratified_kfold(df: DataFrame, label: str, key: str = "loan_id", k: int = 5
     """
     if seed is None:
         counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-        out = with_ordinal(df, [key], [label], name="_ord").join(counts, label)
+        out = with_ordinal_by_key(df, key, [key], [label], name="_ord").join(counts, label)
         fold = F.floor(F.col("_ord") * k / F.col("_n"))
         return out.withColumn(name, (fold + base).cast("int")).drop("_ord", "_n")
     out = shuffled_ordinal(df, key, seed, group_by=[label], name="_ord")
@@ -58,7 +61,7 @@ def stratified_kfold(df: DataFrame, label: str, key: str = "loan_id", k: int = 5
 def split_halves(df: DataFrame, order_by: str = "loan_id", name: str = "part") -> DataFrame:
     """Part 1 is the first ``floor(n / 2)`` rows in ``order_by`` order, part 2 the rest."""
     n = df.count()
-    out = with_ordinal(df, [order_by], name="_ord")
+    out = with_ordinal_by_key(df, order_by, [order_by], name="_ord")
     return out.withColumn(
         name, F.when(F.col("_ord") < n // 2, F.lit(1)).otherwise(F.lit(2)).cast("int")
     ).drop("_ord")
