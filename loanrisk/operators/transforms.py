@@ -291,11 +291,13 @@ class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWri
         b = np.asarray(self.getOrDefault(self.offsets), dtype=float)
         scale = (2.0 / len(b)) ** 0.5
 
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def project(x: pd.Series) -> pd.Series:
+        def cosines(x):
             m = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, w.shape[1]))
             z = scale * np.cos(m @ w.T + b)
             return pd.Series(list(z))
 
+        cosines.__annotations__ = {"x": pd.Series, "return": pd.Series}
+        project = F.pandas_udf(cosines, T.ArrayType(T.DoubleType()))
+
         arr = vector_to_array(F.col(self.getOrDefault(self.inputCol)))
         return df.withColumn(self.getOrDefault(self.outputCol), array_to_vector(project(arr)))
