@@ -301,3 +301,28 @@ class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWri
 
         arr = vector_to_array(F.col(self.getOrDefault(self.inputCol)))
         return df.withColumn(self.getOrDefault(self.outputCol), array_to_vector(project(arr)))
+
+
+class PlattScaler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Probability ``1 / (1 + exp(-(a m + b)))`` from the margin ``m`` of a binary classifier.
+
+    ``m`` is element 1 of ``inputCol`` (MLlib's raw prediction vector); ``a`` and ``b``
+    come from ``calibrate_margins`` (Platt, 1999).
+    """
+
+    inputCol = Param(Params._dummy(), "inputCol", "raw prediction vector column", typeConverter=TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "probability column", typeConverter=TypeConverters.toString)
+    a = Param(Params._dummy(), "a", "slope", typeConverter=TypeConverters.toFloat)
+    b = Param(Params._dummy(), "b", "intercept", typeConverter=TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, inputCol="rawPrediction", outputCol="p", a=1.0, b=0.0):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+
+        m = vector_to_array(F.col(self.getOrDefault(self.inputCol)))[1]
+        z = F.lit(self.getOrDefault(self.a)) * m + F.lit(self.getOrDefault(self.b))
+        return df.withColumn(self.getOrDefault(self.outputCol), F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))

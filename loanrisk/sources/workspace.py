@@ -63,3 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 500_000) -> DataFrame:
+    """Fewer partitions for small inputs to iterative learners.
+
+    Each optimiser step is one Spark job over every partition; a few thousand rows
+    spread over hundreds of partitions spend their time in task scheduling.  Large
+    inputs keep their partitioning.
+    """
+    wanted = max(1, -(-rows // rows_per_partition))
+    if wanted < df.rdd.getNumPartitions():
+        return df.coalesce(wanted)
+    return df
