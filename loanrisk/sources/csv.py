@@ -17,8 +17,14 @@ from pyspark.sql import types as T
 _KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# Marker that no field holds: an unquoted empty field then reads as NULL and a quoted
+# empty field ("") as the empty string, the two values the writer produces.
+_READ_NULL = "\u0000"
+
+
 def _reader(spark: SparkSession, schema, encoding: str | None):
-    r = spark.read.option("header", "true").option("mode", "FAILFAST").options(**_KEEP_SPACE)
+    r = (spark.read.option("header", "true").option("mode", "FAILFAST").options(**_KEEP_SPACE)
+         .option("nullValue", _READ_NULL))
     if encoding:
         r = r.option("encoding", encoding)
     if schema is not None:

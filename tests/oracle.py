@@ -21,33 +21,52 @@ def duck(tables_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         return v.date()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return int(v)
+    if hasattr(v, "toArray"):
+        return tuple(float(x) for x in v.toArray())
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel) and type(a) is type(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of(df, digits=9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
+def rows_of(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
 
 
-def assert_same(df, tables_dir: str, sql: str, digits: int = 9):
+def assert_same(df, tables_dir: str, sql: str, rel: float = 1e-9):
+    """Same columns (by name, in order) and the same rows; doubles equal to ``rel``."""
     cols, expected = duck(tables_dir, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = rows_of(df, digits)
-    want = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
+    got = rows_of(df)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not bad, bad[:5]
