@@ -43,9 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Root of job outputs; stable across sessions that share the same settings.
+
+    Spark checkpoints into a fresh subfolder per session, so outputs hang off the
+    configured folder itself, which a later session (resuming a run) sees again.
+    """
     explicit = _conf(spark, OUTPUT_CONF)
     if explicit:
         return explicit.rstrip("/")
+    configured = _conf(spark, CHECKPOINT_CONF)
+    if configured:
+        return f"{configured.rstrip('/')}/loanrisk"
     return f"{checkpoint_dir(spark)}/loanrisk"
 
 
