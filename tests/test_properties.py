@@ -143,3 +143,37 @@ def test_formula_search_is_seeded_and_rescoring_is_exact(spark):
     a = rows.select(to_column(best1, ["x0", "x1"])).collect()
     b = rows.select(to_column(best2, ["x0", "x1"])).collect()
     assert a == b
+
+
+def test_boosted_prefix_equals_shorter_fit(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from loanrisk.operators.learners import (
+        PRESETS,
+        boosted_prefix_importances,
+        boosted_prefix_probability,
+        gbt_model,
+        probability_of_default,
+    )
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        a, b = rng.gauss(0, 1), rng.gauss(0, 1)
+        rows.append((i, a, b, rng.random() * 3, 1.0 if a + 0.5 * b + rng.gauss(0, 1) > 0.3 else 0.0))
+    # odd rows: repeated features with both labels, and a constant column
+    rows += [(400 + j, 0.0, 0.0, 1.0, float(j % 2)) for j in range(10)]
+    df = spark.createDataFrame(rows, "k long, a double, b double, c double, label double")
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    long_run = gbt_model(data, preset=PRESETS["workflow"], max_trees=8)
+    short_run = gbt_model(data, preset=PRESETS["workflow"], max_trees=3)
+    got = boosted_prefix_probability(long_run, 3, data, "features", "p_prefix").select("k", "p_prefix")
+    ref = probability_of_default(short_run, data, "p_ref").select("k", "p_ref")
+    worst = got.join(ref, "k").select(F.max(F.abs(F.col("p_prefix") - F.col("p_ref")))).first()[0]
+    assert got.count() == 410 and worst < 1e-12
+    imp = boosted_prefix_importances(long_run, 3)
+    per_tree = [t.featureImportances.toArray() for t in short_run.trees]
+    expected = [float(sum(v[j] for v in per_tree) / len(per_tree)) for j in range(3)]
+    assert imp == pytest.approx(expected, abs=1e-12) and sum(imp) == pytest.approx(1.0)
+    full = boosted_prefix_probability(long_run, 8, data, "features", "p").select("k", "p")
+    assert full.count() == 410
