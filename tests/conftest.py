@@ -55,6 +55,11 @@ def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="loanrisk-case-")
