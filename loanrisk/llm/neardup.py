@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import components
@@ -36,11 +36,12 @@ class Search:
     levels: int = 5
     #: Nodes up to this size are compared exhaustively.
     small: int = 24
-    #: Central classes that each class of a dense cluster meets per node.
+    #: Nodes in which each class of a dense cluster is compared, and classes it meets in each.
+    crowds: int = 16
     hubs: int = 4
-    coordinates: int = 64
+    coordinates: int = 128
     #: Pairs whose estimated similarity is this far below the threshold are not verified.
-    margin: float = 0.2
+    margin: float = 0.15
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -56,42 +57,47 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _signatures(values: np.ndarray, bounds: np.ndarray, coordinates: int) -> np.ndarray:
     """MinHash values, one row per set; all zero for empty sets."""
-    out = np.zeros((len(bounds) - 1, coordinates), np.uint32)
+    out = np.zeros((len(bounds) - 1, coordinates), np.uint64)
     some = np.flatnonzero(np.diff(bounds))
     for k, factor in enumerate(_multipliers(coordinates) if len(some) else []):
-        out[some, k] = np.minimum.reduceat(((values * factor) >> np.uint64(32)).astype(np.uint32), bounds[:-1][some])
-    return out
+        out[some, k] = np.minimum.reduceat(values * factor, bounds[:-1][some])
+    return mix(out)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in rows], pa.binary())
 
 
-def _matrix(column: pa.Array, kind: type = np.uint32) -> np.ndarray:
+def _matrix(column: pa.Array, kind: type = np.uint8) -> np.ndarray:
     """Binary values of equal length as rows of numbers."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
 def _features(docs: DataFrame, search: Search) -> DataFrame:
-    """doc_id, text_id, size of the shingle set, its fingerprint and its signature."""
+    """doc_id, text_id, size of the shingle set, its fingerprint and its MinHash values.
+
+    ``roots`` has the whole value of one coordinate per tree, ``signature`` a byte of each of the rest.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 values, bounds = shingles(words_of(rows.column("text")), search.width)
+                hashes = _signatures(values, bounds, search.trees + search.coordinates)
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
                         rows.column("text_id"),
                         pa.array(np.diff(bounds)),
                         pa.array(_set_ids(values, bounds)),
-                        _binary(_signatures(values, bounds, search.coordinates)),
+                        _binary(hashes[:, : search.trees]),
+                        _binary(hashes[:, search.trees :].astype(np.uint8)),
                     ],
-                    ["doc_id", "text_id", "n", "set_id", "signature"],
+                    ["doc_id", "text_id", "n", "set_id", "roots", "signature"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id")).mapInArrow(
-        run, "doc_id long, text_id long, n long, set_id long, signature binary"
+        run, "doc_id long, text_id long, n long, set_id long, roots binary, signature binary"
     )
 
 
@@ -100,15 +106,14 @@ def _roots(classes: DataFrame, search: Search) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signature = _matrix(batch.column("signature")) if batch.num_rows else np.zeros((0, 1), np.uint32)
-            for tree in range(search.trees if batch.num_rows else 0):
-                value = signature[:, tree % search.coordinates].astype(np.uint64)
-                node = mix(value + (np.uint64(tree) << np.uint64(40))).view(np.int64)
+            values = _matrix(batch.column("roots"), np.uint64) if batch.num_rows else np.zeros((0, 0), np.uint64)
+            for tree, value in enumerate(values.T):
+                node = mix(value + np.uint64(tree)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(node), batch.column("set_id"), batch.column("n")], ["node", "set_id", "n"]
                 )
 
-    return classes.select("set_id", "n", "signature").mapInArrow(run, "node long, set_id long, n long")
+    return classes.select("set_id", "n", "roots").mapInArrow(run, "node long, set_id long, n long")
 
 
 def _branches(rows: DataFrame, search: Search) -> DataFrame:
@@ -133,8 +138,8 @@ def _branches(rows: DataFrame, search: Search) -> DataFrame:
     return rows.select("node", "set_id", "n", "signature").mapInArrow(run, "node long, set_id long, n long")
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(a, b, likeness): the share of equal signature values of each pair of classes."""
+def _likeness(pairs: DataFrame) -> DataFrame:
+    """(a, b, likeness): the share of equal values in the signatures sa and sb."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,40 +149,59 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
                     [batch.column("a"), batch.column("b"), pa.array(equal.mean(axis=1))], ["a", "b", "likeness"]
                 )
 
+    return pairs.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long, likeness double")
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b, likeness) for pairs of classes."""
     first = classes.select(F.col("set_id").alias("a"), F.col("signature").alias("sa"))
     second = classes.select(F.col("set_id").alias("b"), F.col("signature").alias("sb"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "sa", "sb").mapInArrow(
-        run, "a long, b long, likeness double"
-    )
+    return _likeness(pairs.join(first, "a").join(second, "b"))
 
 
 def _ordered(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _consensus(nodes: DataFrame) -> DataFrame:
+    """(node, typical): of the few signatures sampled per node, the commonest value of each coordinate."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            typical = []
+            for sample in batch.column("sample"):
+                rows = np.frombuffer(b"".join(sample.as_py()), np.uint8).reshape(len(sample), -1)
+                votes = (rows[:, None] == rows).sum(axis=1)
+                typical.append(rows[votes.argmax(axis=0), np.arange(rows.shape[1])].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(typical, pa.binary())], ["node", "typical"])
+
+    return nodes.mapInArrow(run, "node long, typical binary")
+
+
 def _central_pairs(scratch: Scratch, crowded: DataFrame, classes: DataFrame, search: Search) -> DataFrame:
     """Pairs of each class of a dense cluster with the cluster's most central classes.
 
-    Likeness to one random class per node, averaged over the nodes that a class is in, tells how
-    central it is.  The text that others were copied from comes first, and near copies that link
-    with few others link with it.
+    Near copies differ from their common source in different places, so the commonest values of
+    a few of their signatures are the source's own.  The classes nearest to these, and of these
+    the most copied, are central: a copy that links with few others links with them.
     """
-    random = crowded.groupBy("node").agg(F.min_by("set_id", F.xxhash64("set_id", "node")).alias("hub"))
-    tries = crowded.join(random, "node").where("set_id != hub").select(*_ordered("set_id", "hub")).distinct()
-    tried = scratch.save(_estimated(tries, classes))
-    central = (
-        tried.select(F.col("a").alias("set_id"), "likeness")
-        .union(tried.select("b", "likeness"))
-        .groupBy("set_id")
-        .agg(F.avg("likeness").alias("likeness"))
+    crowded = scratch.save(crowded.select("node", "set_id").join(classes.select("set_id", "signature"), "set_id"))
+    draw = F.xxhash64("set_id", "node")
+    sample = crowded.groupBy("node", F.pmod(draw, F.lit(16))).agg(F.min_by("signature", draw).alias("signature"))
+    typical = _consensus(sample.groupBy("node").agg(F.collect_list("signature").alias("sample")))
+    members = crowded.join(typical, "node").select(
+        F.col("set_id").alias("a"), F.col("node").alias("b"), F.col("signature").alias("sa"), F.col("typical").alias("sb")
     )
     hubs = (
-        crowded.join(central, "set_id")
-        .groupBy("node", F.pmod(F.xxhash64("set_id"), F.lit(search.hubs)))
-        .agg(F.max(F.struct("likeness", "set_id"))["set_id"].alias("hub"))
+        _likeness(members)
+        .join(classes.select(F.col("set_id").alias("a"), "copies"), "a")
+        .groupBy(F.col("b").alias("node"), F.pmod(F.xxhash64("a"), F.lit(search.hubs)))
+        .agg(F.max(F.struct("likeness", "copies", "a"))["a"].alias("hub"))
         .select("node", "hub")
     )
-    return crowded.join(hubs, "node").where("set_id != hub").select(*_ordered("set_id", "hub"))
+    pick = F.row_number().over(Window.partitionBy("set_id").orderBy("node"))
+    asking = crowded.select("node", "set_id", pick.alias("pick")).where(F.col("pick") <= search.crowds)
+    return asking.join(hubs, "node").where("set_id != hub").select(*_ordered("set_id", "hub"))
 
 
 def _candidates(scratch: Scratch, classes: DataFrame, search: Search) -> DataFrame:
@@ -260,6 +284,7 @@ def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFra
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
                 F.first("n").alias("n"),
+                F.first("roots").alias("roots"),
                 F.first("signature").alias("signature"),
             )
         )
