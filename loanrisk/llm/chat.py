@@ -9,16 +9,15 @@ already stand before a marker are doubled, which reading undoes exactly.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from loanrisk.llm.tokens import Encoder, encoder
 
 #: Written form of the reserved ids: start of a turn, end of its role, end of the turn.
 MARKERS = ("### ", ": ", " </turn>\n")
@@ -36,23 +35,15 @@ def unescape(text: str) -> str:
     return CONTROL.sub(lambda m: m[1][: len(m[1]) // 2] + m[2], text)
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def assemble(roles: list[str], texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def assemble(roles: list[str], texts: list[str], vocabulary: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all turns end to end, their loss mask, and where each turn starts.
 
     The mask covers the tokens of assistant texts alone.  It is the running sum of +1 where
     such a text begins and -1 where it ends.
     """
-    first = tokenizer.get_vocab_size()
+    first = vocabulary.end + 1
     parts = [escape(p) for pair in zip(roles, texts, strict=True) for p in pair]
-    encoded = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    encoded = [np.array(vocabulary.model.encode_ordinary(p), np.int32) for p in parts]
     start, middle, end = (np.array([first + k], np.int32) for k in range(3))
     pieces = [x for k in range(0, len(parts), 2) for x in (start, encoded[k], middle, encoded[k + 1], end)]
     bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
@@ -64,12 +55,12 @@ def assemble(roles: list[str], texts: list[str], tokenizer: Tokenizer) -> tuple[
     return ids, np.cumsum(steps[:-1]).astype(bool), bounds[::5]
 
 
-def read_back(ids: np.ndarray, mask: np.ndarray, tokenizer: Tokenizer) -> Iterator[tuple[str, str, str, int]]:
+def read_back(ids: np.ndarray, mask: np.ndarray, vocabulary: Encoder) -> Iterator[tuple[str, str, str, int]]:
     """Role, text, text under the mask, and written length of every turn in the token ids."""
-    first = tokenizer.get_vocab_size()
+    first = vocabulary.end + 1
     marks = np.flatnonzero(ids >= first).reshape(-1, 3)
     spans = [s for a, b, c in marks for s in (ids[a + 1 : b], ids[b + 1 : c], ids[b + 1 : c][mask[b + 1 : c]])]
-    parts = tokenizer.decode_batch([s.tolist() for s in spans], skip_special_tokens=False)
+    parts = [vocabulary.model.decode_bytes(s.tolist()).decode() for s in spans]
     for role, text, trained in zip(parts[::3], parts[1::3], parts[2::3], strict=True):
         yield unescape(role), unescape(text), unescape(trained), len(role) + len(text) + sum(map(len, MARKERS))
 
@@ -80,7 +71,7 @@ def write_out(roles: list[str], texts: list[str]) -> str:
     return "".join(f"{a}{escape(r)}{b}{escape(t)}{c}" for r, t in zip(roles, texts, strict=True))
 
 
-def format_turns(turns: DataFrame, tokenizer_file: str) -> DataFrame:
+def format_turns(turns: DataFrame, ranks: str) -> DataFrame:
     """conv_id, place, ids, mask: one row per turn, in the order of the turns of a conversation.
 
     Turns are ordered by turn (null last), then role and text, so repeated turns stand together.
@@ -91,12 +82,12 @@ def format_turns(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     kind = turns.schema["conv_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        vocabulary = encoder(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
                 ids, mask, bounds = assemble(
-                    rows.column("role").to_pylist(), rows.column("text").to_pylist(), tokenizer
+                    rows.column("role").to_pylist(), rows.column("text").to_pylist(), vocabulary
                 )
                 offsets = pa.array(bounds, pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -122,7 +113,7 @@ def format_turns(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
-def summarize_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
+def summarize_conversations(formatted: DataFrame, ranks: str) -> DataFrame:
     """Per conversation, digests of what its token ids and loss mask say when they are read back.
 
     Turns stream through their task in order; only running digests are held, whatever the length
@@ -131,7 +122,7 @@ def summarize_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFr
     kind = formatted.schema["conv_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        vocabulary = encoder(ranks)
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         types = [None, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
         last: list | None = None
@@ -147,7 +138,7 @@ def summarize_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFr
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids, mask = part.column("ids").flatten().to_numpy(), part.column("mask").flatten()
-                read = read_back(ids, mask.to_numpy(zero_copy_only=False), tokenizer)
+                read = read_back(ids, mask.to_numpy(zero_copy_only=False), vocabulary)
                 for conv, (role, text, trained, chars) in zip(part.column("conv_id").to_pylist(), read, strict=True):
                     if last is None or last[0] != conv:
                         done += [last] if last else []

@@ -8,27 +8,21 @@ range of places together, and each range becomes a file of records of equal leng
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.scratch import Scratch
+from loanrisk.llm.tokens import encoder
 from loanrisk.llm.words import mix, slices
 
-#: How the byte-level vocabularies split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 @dataclass(frozen=True)
 class Layout:
     """A record is one sequence of 16-bit token ids and a line feed; a shard is so many records."""
@@ -46,26 +40,6 @@ class Layout:
         return slot // self.shard_records, slot % self.shard_records * self.stride
 
 
-class Encoder:
-    """Token ids of whole texts, as 16-bit bytes, from a file of byte-level merge ranks."""
-
-    def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.end = [len(ranks)]
-        self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str | None) -> bytes:
-        """All ids of the text, and the end mark."""
-        return np.array(self.model.encode_ordinary(text or "") + self.end, "<u2").tobytes()
-
-
-@cache
-def encoder(path: str) -> Encoder:
-    """One encoder per process."""
-    return Encoder(path)
-
-
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     """A keyed permutation of range(size), computed number by number.
 
@@ -92,7 +66,7 @@ def _tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, at = encoder(vocabulary).encode, TaskContext.get().partitionId(), 0
+        encode, task, at = encoder(vocabulary).document, TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids = [encode(t) for t in rows.column("text").to_pylist()]
