@@ -33,7 +33,7 @@ class Search:
     width: int = 5
     percent: int = 80
     trees: int = 10
-    levels: int = 5
+    levels: int = 4
     #: Nodes up to this size are compared exhaustively.
     small: int = 24
     #: Nodes in which each class of a dense cluster is compared, and classes it meets in each.
@@ -117,7 +117,11 @@ def _roots(classes: DataFrame, search: Search) -> DataFrame:
 
 
 def _branches(rows: DataFrame, search: Search) -> DataFrame:
-    """The next nodes of (node, set_id, n, signature): every node selects one or two coordinates."""
+    """The next nodes of (node, set_id, n, signature).
+
+    Every node selects one coordinate, and one in four a second, so that a pair at the threshold
+    is expected to meet again about once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +130,7 @@ def _branches(rows: DataFrame, search: Search) -> DataFrame:
             node, signature = batch.column("node").to_numpy().view(np.uint64), _matrix(batch.column("signature"))
             for branch in range(2):
                 pick = mix(node + np.uint64(branch + 1))
-                goes = np.flatnonzero((pick >> np.uint64(63)) == 0 if branch else np.ones(len(node), bool))
+                goes = np.flatnonzero((pick >> np.uint64(62)) == 0 if branch else np.ones(len(node), bool))
                 coordinate = (pick[goes] % np.uint64(search.coordinates)).astype(np.int64)
                 child = mix(pick[goes] ^ mix(signature[goes, coordinate].astype(np.uint64))).view(np.int64)
                 rows = pa.array(goes)
