@@ -143,7 +143,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if i == j:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         cells.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("corr")))
         if i != j:
             cells.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("corr")))
@@ -162,7 +162,8 @@ def correlation_with(df: DataFrame, cols: Sequence[str], target: str) -> DataFra
     ])
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
-                 F.least(F.greatest(F.col(f"_r{i}"), F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+                 F.when(F.col(f"_r{i}").isNotNull(),
+                        F.least(F.greatest(F.col(f"_r{i}"), F.lit(-1.0)), F.lit(1.0))).alias("corr"))
         for i, c in enumerate(cols)
     ])
     return row.select(F.explode(cells).alias("c")).select("c.column_name", "c.corr")
@@ -171,9 +172,9 @@ def correlation_with(df: DataFrame, cols: Sequence[str], target: str) -> DataFra
 def _attach(rows: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
     """Join per-group statistics (one row per group: small and bounded) onto rows."""
     if by:
-        return rows.join(F.broadcast(stats), by)
+        return rows.join(stats, by)
     return rows.withColumn("_all", F.lit(0)).join(
-        F.broadcast(stats.withColumn("_all", F.lit(0))), "_all").drop("_all")
+        stats.withColumn("_all", F.lit(0)), "_all").drop("_all")
 
 
 def score_histogram(df: DataFrame, score: str, by: Sequence[str] = (), bins: int = 120) -> DataFrame:

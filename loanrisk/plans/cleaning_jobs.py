@@ -250,7 +250,7 @@ def normalize_scores_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = s.withColumn("_p0", F.coalesce(F.col("isDefault"), F.lit(0.0)))
     stats = filled.groupBy("submission").agg(F.min("_p0").alias("_lo"), F.max("_p0").alias("_hi"))
     # one row per submission file: a small side
-    joined = filled.join(F.broadcast(stats), "submission")
+    joined = filled.join(stats, "submission")
     return joined.select(
         "submission", "id",
         F.when(F.col("_hi") > F.col("_lo"),
@@ -663,7 +663,7 @@ def class_weights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = counts.agg(F.sum("_nc").alias("_n"))
     # both sides hold one row per label value
     lab = counts.withColumn("_k", F.lit(0)).join(total.withColumn("_k", F.lit(0)), "_k")
-    joined = train.join(F.broadcast(lab), PRIMARY_LABEL)
+    joined = train.join(lab, PRIMARY_LABEL)
     y = F.col(PRIMARY_LABEL) == 1
     return joined.select(
         "loan_id", PRIMARY_LABEL,
