@@ -1,27 +1,32 @@
 """Fitted column transforms as MLlib pipeline stages that save and load.
 
-Each estimator learns small per-column statistics in one aggregation pass (means,
-deviations, sorted vocabularies); the fitted model applies them as plain column
-expressions, so scoring never rereads the training table and stays inside
-whole-stage code generation.
+Each estimator learns per-column statistics in one aggregation pass.  Means and
+deviations are applied as plain column expressions, vocabularies by joins with the table
+of their values, so scoring never rereads the training table.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _lit_map(keys, values) -> Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(zip(keys, values))])
+from loanrisk.operators.ordering import with_ordinal
+from loanrisk.sources.workspace import job_dir
 
 
 class _Cols(HasInputCols, HasOutputCols):
@@ -35,69 +40,107 @@ class _Cols(HasInputCols, HasOutputCols):
 
 
 class _VocabParams(_Cols):
-    maxValues = Param(Params._dummy(), "maxValues",
-                      "largest vocabulary per column that may be kept in the model",
-                      typeConverter=TypeConverters.toInt)
     unseenCode = Param(Params._dummy(), "unseenCode", "code of unseen and NULL values "
                        "(None keeps NULL)", typeConverter=TypeConverters.identity)
 
 
+def _as_text(column: str, kind: str) -> Column:
+    """The value as text; numbers take the type they were fitted with, and -0.0 is 0.0."""
+    value = F.col(column).cast(kind)
+    return (value + F.lit(0.0).cast(kind) if kind in ("double", "float") else value).cast("string")
+
+
 class VocabularyEncoder(Estimator, _VocabParams, DefaultParamsReadable, DefaultParamsWritable):
     """Position of each value among the sorted distinct non-NULL training values.
 
     Numbers sort numerically and text by code point, untrimmed.  An unseen or NULL value
-    gets ``unseenCode`` (-1 by default; ``None`` keeps NULL).  The vocabularies of all
-    columns come from one ``collect_set`` aggregation; a column with more than
-    ``maxValues`` distinct values is refused rather than shipped to the driver.
+    gets ``unseenCode`` (-1 by default; ``None`` keeps NULL).  The distinct values of all
+    columns are numbered in one table that never passes through the driver, so a column
+    may have any number of values.
     """
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, maxValues=100000, unseenCode=-1):
+    def __init__(self, inputCols=None, outputCols=None, unseenCode=-1):
         super().__init__()
-        self._setDefault(maxValues=100000, unseenCode=-1)
+        self._setDefault(unseenCode=-1)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "VocabularyModel":
         cols = self.getInputCols()
-        limit = self.getOrDefault(self.maxValues)
-        sizes_and_sets = df.agg(
-            *[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in cols]
-        ).first()
-        vocab = []
-        for c in cols:
-            values = list(sizes_and_sets[c] or [])
-            if len(values) > limit:
-                raise ValueError(f"{c} has more than {limit} distinct values")
-            vocab.append(values)
-        model = VocabularyModel(vocabularies=vocab, unseenCode=self.getOrDefault(self.unseenCode))
+        kinds = [df.schema[c].dataType.simpleString() for c in cols]
+
+        def entry(c: str, kind: str) -> Column:
+            whole, real = kind in ("tinyint", "smallint", "int", "bigint"), kind in ("float", "double")
+            return F.struct(
+                F.lit(c).alias("column"),
+                (F.col(c) if whole else F.lit(None)).cast("long").alias("whole"),
+                (F.col(c) if real else F.lit(None)).cast("double").alias("real"),
+                _as_text(c, kind).alias("value"),
+            )
+
+        values = df.select(F.inline(F.array(*map(entry, cols, kinds)))).where("value is not null")
+        values = values.dropDuplicates(["column", "value"])
+        numbered = with_ordinal(values, ["whole", "real", "value"], ["column"], name="code")
+        # Read back from files, the table has a known size: Spark broadcasts it only while small.
+        path = job_dir(df.sparkSession, "vocabularies")
+        numbered.select("column", "value", F.col("code").cast("int")).write.parquet(path)
+        model = VocabularyModel(kinds=kinds, unseenCode=self.getOrDefault(self.unseenCode))
+        model.table = df.sparkSession.read.parquet(path)
         model._set(inputCols=cols)
         if self.isDefined(self.outputCols):
             model._set(outputCols=self.getOrDefault(self.outputCols))
         return model
 
 
-class VocabularyModel(Model, _VocabParams, DefaultParamsReadable, DefaultParamsWritable):
-    vocabularies = Param(Params._dummy(), "vocabularies", "sorted values per input column",
-                         typeConverter=TypeConverters.identity)
+class _VocabularyWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/values")
+
+
+class _VocabularyReader(DefaultParamsReader):
+    def load(self, path: str) -> "VocabularyModel":
+        model = super().load(path)
+        model.table = self.sparkSession.read.parquet(f"{path}/values")
+        return model
+
+
+class VocabularyModel(Model, _VocabParams, MLReadable, MLWritable):
+    """Encodes by joining each column with its values in ``table`` (column, value, code)."""
+
+    kinds = Param(Params._dummy(), "kinds", "type of each input column when fitted",
+                  typeConverter=TypeConverters.toListString)
+    table: DataFrame
 
     @keyword_only
-    def __init__(self, vocabularies=None, unseenCode=-1, inputCols=None, outputCols=None):
+    def __init__(self, kinds=None, unseenCode=-1, inputCols=None, outputCols=None):
         super().__init__()
-        self._setDefault(unseenCode=-1, maxValues=100000)
+        self._setDefault(unseenCode=-1)
         self._set(**self._input_kwargs)
 
-    def code(self, column: str, values) -> Column:
-        unseen = self.getOrDefault(self.unseenCode)
-        if not values:
-            expr = F.lit(None).cast("int")
-        else:
-            expr = F.try_element_at(_lit_map(values, range(len(values))), F.col(column)).cast("int")
-        return expr if unseen is None else F.coalesce(expr, F.lit(int(unseen)))
+    def write(self) -> _VocabularyWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> _VocabularyReader:
+        return _VocabularyReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        vocab = self.getOrDefault(self.vocabularies)
-        exprs = {out: self.code(c, v) for (c, out), v in zip(self._pairs(), vocab)}
-        return df.withColumns(exprs)
+        unseen = self.getOrDefault(self.unseenCode)
+        for (c, out), kind in zip(self._pairs(), self.getOrDefault(self.kinds)):
+            value, code = f"_value_of_{c}", f"_code_of_{c}"
+            codes = self.table.where(F.col("column") == c).select(
+                F.col("value").alias(value), F.col("code").alias(code)
+            )
+            found = F.col(code) if unseen is None else F.coalesce(code, F.lit(int(unseen)))
+            df = df.join(codes, _as_text(c, kind) == F.col(value), "left").withColumn(out, found).drop(value, code)
+        return df
+
+
+def values_by_column(df: DataFrame, cols: Sequence[str]) -> list[list]:
+    """Sorted distinct values of each column, for results that have a column per value."""
+    found = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
+    return [list(found[c]) for c in cols]
 
 
 class OneHotFromVocabulary(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):

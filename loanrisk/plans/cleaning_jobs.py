@@ -39,6 +39,7 @@ from loanrisk.operators.transforms import (
     OneHotFromVocabulary,
     Standardizer,
     VocabularyEncoder,
+    values_by_column,
 )
 from loanrisk.plans.recipes import category_codes, encoded_vector_stages, prepare_basic, prepare_full
 from loanrisk.schema import AUX_LABEL, CATEGORICAL_10, NUMERIC_21, PRIMARY_LABEL, SCORE_SCHEMA, TRAIN_SCHEMA
@@ -558,7 +559,7 @@ def one_hot_encode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator columns for three code columns, one per value seen in training."""
     train = _read(spark, tables_dir, "loan_train")
     score = _read(spark, tables_dir, "loan_score")
-    vocab = VocabularyEncoder(inputCols=ONE_HOT_COLUMNS).fit(train).getOrDefault("vocabularies")
+    vocab = values_by_column(train, ONE_HOT_COLUMNS)
     hot = OneHotFromVocabulary(inputCols=ONE_HOT_COLUMNS, vocabularies=vocab)
     return hot.transform(score).select("loan_id", *hot.indicator_names())
 

@@ -14,7 +14,7 @@ from loanrisk.operators.formula import FormulaSearch, SearchSettings, evaluate_o
 from loanrisk.operators.impute import knn_impute
 from loanrisk.operators.ordering import running_totals, with_ordinal
 from loanrisk.operators.splits import holdout_split, kfold, stratified_kfold
-from loanrisk.operators.transforms import MeanFiller, Standardizer, VocabularyEncoder
+from loanrisk.operators.transforms import MeanFiller, Standardizer, VocabularyEncoder, VocabularyModel
 from loanrisk.plans.recipes import encoded_vector_stages
 from loanrisk.sources.csv import csv_scan_encoded, csv_sink
 from loanrisk.sources.tables import read_table
@@ -84,6 +84,20 @@ def test_vocabulary_and_filler_rules(spark):
     assert [r[0] for r in filled.select("x").collect()] == [2.0, 5.0]
 
 
+def test_vocabulary_of_any_size_survives_saving(spark, scratch_dir):
+    train = spark.range(150_000).select((F.col("id") * 3).alias("n"), F.concat(F.lit("v"), "id").alias("t"))
+    train = train.withColumn("x", F.when(F.col("n") % 2 == 0, -0.0).otherwise(10.0)).union(train.limit(5).withColumn("x", F.lit(2.5)))
+    model = VocabularyEncoder(inputCols=["n", "t", "x"], outputCols=["a", "b", "c"], unseenCode=None).fit(train)
+    model.write().overwrite().save(f"{scratch_dir}/vocabulary")
+    asked = spark.createDataFrame(
+        [(449_997, "v0", 0.0), (1, "v10", 10.0), (30, None, 2.5)], "n long, t string, x double"
+    )
+    expected = [(149_999, 0, 0), (None, 2, 2), (10, None, 1)]
+    for encoder in (model, VocabularyModel.load(f"{scratch_dir}/vocabulary")):
+        rows = encoder.transform(asked).select("n", "a", "b", "c").collect()
+        assert {r["n"]: (r["a"], r["b"], r["c"]) for r in rows} == dict(zip((449_997, 1, 30), expected, strict=True))
+
+
 def test_exact_knn_matches_brute_force(spark):
     # Small made-up loans with NULLs, repeated rows and tied distances.
     rng = random.Random(11)
