@@ -22,17 +22,23 @@ from loanrisk.llm.tokens import Encoder, encoder
 #: Written form of the reserved ids: start of a turn, end of its role, end of the turn.
 MARKERS = ("### ", ": ", " </turn>\n")
 #: What a text may not hold unescaped, and where a run of backslashes would touch a marker.
-CONTROL = re.compile(r"(\\*)(###|</turn>|: |$(?![\s\S]))")
+STRINGS = ("###", "</turn>", ": ")
+CONTROL = re.compile(rf"(\\*)({'|'.join(STRINGS)}|$(?![\s\S]))")
 TRAINED_ROLE = "assistant"
 
 
+def is_plain(text: str) -> bool:
+    """Whether the text has nothing to escape, or to read back; true of most, and much faster to tell."""
+    return not (text.endswith("\\") or any(s in text for s in STRINGS))
+
+
 def escape(text: str) -> str:
     """Double backslashes before each control string, or the end, and put one more before the string."""
-    return CONTROL.sub(lambda m: m[1] * 2 + ("\\" + m[2] if m[2] else ""), text)
+    return text if is_plain(text) else CONTROL.sub(lambda m: m[1] * 2 + ("\\" + m[2] if m[2] else ""), text)
 
 
 def unescape(text: str) -> str:
-    return CONTROL.sub(lambda m: m[1][: len(m[1]) // 2] + m[2], text)
+    return text if is_plain(text) else CONTROL.sub(lambda m: m[1][: len(m[1]) // 2] + m[2], text)
 
 
 def assemble(roles: list[str], texts: list[str], vocabulary: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
