@@ -167,6 +167,11 @@ def _ordered(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """(set_id) of every class in the pairs (a, b)."""
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+
+
 def _consensus(nodes: DataFrame) -> DataFrame:
     """(node, typical): of the few signatures sampled per node, the commonest value of each coordinate."""
 
@@ -293,20 +298,22 @@ def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFra
             )
         )
         pairs = scratch.save(_candidates(scratch, classes, search))
-        ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        wanted = scratch.save(classes.join(ends, "set_id").select("doc_id", "set_id"))
+        wanted = scratch.save(classes.join(_ends(pairs), "set_id").select("doc_id", "set_id"))
         sets = scratch.save(_sets(docs, wanted, search))
         # First each class's likeliest partner; then only pairs that would join two groups.
         ways = pairs.union(pairs.select("b", "a", "likeness"))
         best = ways.groupBy("a").agg(F.max(F.struct("likeness", "b"))["b"].alias("b"))
         links = scratch.save(_confirmed(best.select(*_ordered("a", "b")).distinct(), sets, search))
         roots = scratch.save(components(scratch, links))
-        open_ = (
+        open_ = scratch.save(
             pairs.join(roots.select(F.col("vertex").alias("a"), F.col("root").alias("ra")), "a", "left")
             .join(roots.select(F.col("vertex").alias("b"), F.col("root").alias("rb")), "b", "left")
             .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
+            .select("a", "b")
         )
-        roots = components(scratch, links.union(_confirmed(open_, sets, search)))
+        # Few pairs are left by now, so most of the sets stay where they are.
+        needed = sets.join(_ends(open_), "set_id", "left_semi")
+        roots = components(scratch, links.union(_confirmed(open_, needed, search)))
         grouped = scratch.save(
             classes.select("set_id", "doc_id", "copies")
             .join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left")
