@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LOAN_TABLES = ["loan_train", "loan_score", "loan_aux", "loan_submissions", "loan_encoded"]
+LOAN_TABLES = ["loan_train", "loan_score", "loan_aux", "loan_submissions", "loan_score_labels", "loan_encoded"]
 
 
 def duck(tables_dir: str, sql: str):
