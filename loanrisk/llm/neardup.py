@@ -4,10 +4,11 @@ Documents with equal shingle sets form one class; the search runs over classes.
 starts from one coordinate of the classes' MinHash signatures and sends classes with equal
 values to the same node.  Small nodes are compared exhaustively.  Crowded nodes branch on,
 each along one or two coordinates that the node itself selects, so that two similar classes
-follow the same path far more often than two others.  What is still crowded at the last
-level is a dense cluster of near copies: there, each class meets the node's most central
-classes instead of all others, which keeps the work linear in the size of the cluster.
-Signatures only propose pairs; links are confirmed on full shingle sets.
+follow the same path far more often than two others.  What is still crowded after some levels
+is a dense cluster of near copies: there, each class first meets the node's most central
+classes, which joins most of the cluster at a cost linear in its size.  Classes that are still
+outside the node's largest group then meet all its members; where they are too many for that,
+the node branches on.  Signatures only propose pairs; links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,9 +37,11 @@ class Search:
     levels: int = 4
     #: Nodes up to this size are compared exhaustively.
     small: int = 24
-    #: Nodes in which each class of a dense cluster is compared, and classes it meets in each.
+    #: Nodes in which each class of a dense cluster first meets central classes, and how many in each.
     crowds: int = 16
     hubs: int = 4
+    #: Up to so many classes outside a crowded node's largest group are compared with all its members.
+    outside: int = 2000
     coordinates: int = 128
     #: Pairs whose estimated similarity is this far below the threshold are not verified.
     margin: float = 0.15
@@ -163,6 +166,11 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return _likeness(pairs.join(first, "a").join(second, "b"))
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, search: Search) -> DataFrame:
+    """(a, b, likeness) for the pairs that may be similar enough."""
+    return _estimated(pairs.distinct(), classes).where(F.col("likeness") >= search.percent / 100 - search.margin)
+
+
 def _ordered(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -213,8 +221,60 @@ def _central_pairs(scratch: Scratch, crowded: DataFrame, classes: DataFrame, sea
     return asking.join(hubs, "node").where("set_id != hub").select(*_ordered("set_id", "hub"))
 
 
-def _candidates(scratch: Scratch, classes: DataFrame, search: Search) -> DataFrame:
-    """Pairs (a, b, likeness) of classes that may be similar enough, from all trees."""
+def _divided(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, set_id, root, main, outside, members) of the nodes whose members aren't all in one group yet.
+
+    main is the node's largest group, and outside counts the members that aren't in it.
+    """
+    own = roots.select(F.col("vertex").alias("set_id"), "root")
+    rows = crowded.join(own, "set_id", "left").select("node", "set_id", F.coalesce("root", "set_id").alias("root"))
+    groups = rows.groupBy("node", "root").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "root"))
+    nodes = groups.groupBy("node").agg(
+        largest["root"].alias("main"), (F.sum("size") - largest["size"]).alias("outside"), F.sum("size").alias("members")
+    )
+    return rows.join(nodes.where("outside > 0"), "node")
+
+
+def _outside_pairs(rows: DataFrame, classes: DataFrame, search: Search, tile: int = 512) -> DataFrame:
+    """(a, b, likeness): classes outside their node's main group with all members of other groups.
+
+    Both sides are dealt into parts of about ``tile`` classes, and every two parts meet in a task of their own.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks = table.column("asks").to_numpy()
+        ids, sizes, roots = (table.column(c).to_numpy() for c in ("set_id", "n", "root"))
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        others, found = np.flatnonzero(~asks), []
+        there = signature[others]
+        for i in np.flatnonzero(asks):
+            likeness = np.count_nonzero(there == signature[i], axis=1) / there.shape[1]
+            small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            good = (likeness >= search.percent / 100 - search.margin) & (roots[others] != roots[i])
+            good &= 100 * small >= search.percent * large
+            other = ids[others[good]]
+            found.append((np.minimum(other, ids[i]), np.maximum(other, ids[i]), likeness[good]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        return pa.table(dict(zip(("a", "b", "likeness"), columns, strict=True)))
+
+    def dealt(side: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("outside", "members") if asks else ("members", "outside")
+        part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col(own) / tile))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / tile) - 1))
+        first, second = (part, every) if asks else (every, part)
+        return side.select(
+            "node", "set_id", "n", "root", "signature", F.lit(asks).alias("asks"), first.alias("i"), second.alias("j")
+        )
+
+    rows = rows.join(classes.select("set_id", "n", "signature"), "set_id")
+    both = dealt(rows.where("root != main"), True).union(dealt(rows, False))
+    return both.groupBy("node", "i", "j").applyInArrow(run, "a long, b long, likeness double").distinct()
+
+
+def _candidates(scratch: Scratch, classes: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, likeness) of classes that may be similar enough, and the (node, set_id) left crowded."""
     pairs: list[DataFrame] = []
     nodes = _roots(classes, search)
     for level in range(search.levels):
@@ -236,7 +296,7 @@ def _candidates(scratch: Scratch, classes: DataFrame, search: Search) -> DataFra
     found = pairs[0]
     for more in pairs[1:]:
         found = found.union(more)
-    return _estimated(found.distinct(), classes).where(F.col("likeness") >= search.percent / 100 - search.margin)
+    return _likely(found, classes, search), crowded.select("node", "set_id")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, search: Search) -> DataFrame:
@@ -275,6 +335,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     return pairs.select("a", "b").join(first, "a").join(second, "b").mapInArrow(run, "a long, b long")
 
 
+def _joined(
+    scratch: Scratch, docs: DataFrame, classes: DataFrame, pairs: DataFrame, links: DataFrame | None, search: Search
+) -> tuple[DataFrame, DataFrame]:
+    """The links with those that the pairs (a, b, likeness) add, and the groups (vertex, root) they make."""
+    wanted = scratch.save(classes.join(_ends(pairs), "set_id").select("doc_id", "set_id"))
+    sets = scratch.save(_sets(docs, wanted, search))
+    # First each class's likeliest partner; then only pairs that would join two groups.
+    ways = pairs.union(pairs.select("b", "a", "likeness"))
+    best = ways.groupBy("a").agg(F.max(F.struct("likeness", "b"))["b"].alias("b"))
+    found = _confirmed(best.select(*_ordered("a", "b")).distinct(), sets, search)
+    links = scratch.save(links.union(found) if links else found)
+    roots = scratch.save(components(scratch, links))
+    open_ = scratch.save(
+        pairs.join(roots.select(F.col("vertex").alias("a"), F.col("root").alias("ra")), "a", "left")
+        .join(roots.select(F.col("vertex").alias("b"), F.col("root").alias("rb")), "b", "left")
+        .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
+        .select("a", "b")
+    )
+    # Few pairs are left by now, so most of the sets stay where they are.
+    needed = sets.join(_ends(open_), "set_id", "left_semi")
+    links = scratch.save(links.union(_confirmed(open_, needed, search)))
+    return links, components(scratch, links)
+
+
 def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """doc_id, text_id, n_shingles, component_id and kept, one row per row of docs.
 
@@ -297,23 +381,19 @@ def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFra
                 F.first("signature").alias("signature"),
             )
         )
-        pairs = scratch.save(_candidates(scratch, classes, search))
-        wanted = scratch.save(classes.join(_ends(pairs), "set_id").select("doc_id", "set_id"))
-        sets = scratch.save(_sets(docs, wanted, search))
-        # First each class's likeliest partner; then only pairs that would join two groups.
-        ways = pairs.union(pairs.select("b", "a", "likeness"))
-        best = ways.groupBy("a").agg(F.max(F.struct("likeness", "b"))["b"].alias("b"))
-        links = scratch.save(_confirmed(best.select(*_ordered("a", "b")).distinct(), sets, search))
-        roots = scratch.save(components(scratch, links))
-        open_ = scratch.save(
-            pairs.join(roots.select(F.col("vertex").alias("a"), F.col("root").alias("ra")), "a", "left")
-            .join(roots.select(F.col("vertex").alias("b"), F.col("root").alias("rb")), "b", "left")
-            .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
-            .select("a", "b")
-        )
-        # Few pairs are left by now, so most of the sets stay where they are.
-        needed = sets.join(_ends(open_), "set_id", "left_semi")
-        roots = components(scratch, links.union(_confirmed(open_, needed, search)))
+        pairs, crowded = _candidates(scratch, classes, search)
+        links, roots = _joined(scratch, docs, classes, scratch.save(pairs), None, search)
+        while not crowded.isEmpty():
+            rows = scratch.save(_divided(crowded, roots))
+            pairs = _outside_pairs(rows.where(F.col("outside") <= search.outside), classes, search)
+            crowded = rows.where(F.col("outside") > search.outside).select("node", "set_id")
+            if not crowded.isEmpty():
+                pairs = pairs.union(_likely(_central_pairs(scratch, crowded, classes, search), classes, search))
+                crowded = _branches(crowded.join(classes.select("set_id", "n", "signature"), "set_id"), search)
+                crowded = scratch.save(crowded.select("node", "set_id").distinct())
+            pairs = scratch.save(pairs)
+            if not pairs.isEmpty():
+                links, roots = _joined(scratch, docs, classes, pairs, links, search)
         grouped = scratch.save(
             classes.select("set_id", "doc_id", "copies")
             .join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left")

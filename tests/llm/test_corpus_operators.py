@@ -102,6 +102,28 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, *range(4, 11), None, *range(20, 50)])
 
 
+def test_scattered_links_in_a_dense_family(spark):
+    """Two copies are near enough only if they change the same places, and have no changed word in common."""
+    base, rows, draw = words(0, 480).split(), [], np.random.default_rng(0)
+    for i in range(60):
+        places = draw.choice(480, 12, replace=False)
+        for k, own in enumerate((places[:8], places[4:])):
+            copy = list(base)
+            for place in own:
+                copy[place] = f"own{i}x{k}x{place}"
+            rows.append((2 * i + k, " ".join(copy)))
+    sets, group = [shingle_set(text, 3) for _, text in rows], list(range(120))
+    for j in range(120):
+        for i in range(j):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) > 30
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = neardup.group_near_duplicates(table, neardup.Search(width=3, percent=85)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_leaks_are_found_in_long_texts(spark, docs):
     items = [(1, words(4000, 30)), (2, words(500, 12) + " " + words(700000, 2)), (3, words(800000, 40)), (4, None), (5, "w x")]
     bench = spark.createDataFrame(items, "item_id long, text string")
