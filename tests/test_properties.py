@@ -113,7 +113,7 @@ def test_exact_knn_matches_brute_force(spark):
     schema = "loan_id long, a double, b double, c double"
     train = spark.createDataFrame(train_rows, schema)
     score = spark.createDataFrame(score_rows, schema)
-    got = {r["loan_id"]: tuple(r[c] for c in cols) for r in knn_impute(train, score, cols, k=3, cell_target=4).collect()}
+    got = {r["loan_id"]: tuple(r[c] for c in cols) for r in knn_impute(train, score, cols, k=3, box_rows=6).collect()}
 
     means = {c: sum(r[i + 1] for r in train_rows if r[i + 1] is not None) /
              len([r for r in train_rows if r[i + 1] is not None]) for i, c in enumerate(cols)}
