@@ -48,6 +48,9 @@ SCORE_FIELDS = [
     ("early_return_amount_3mon", _D),
 ]
 
+# Number columns that nearest-neighbour imputation compares and fills: all but ids and the constant code.
+NEIGHBOUR_COLUMNS = [n for n, t in SCORE_FIELDS if t is not _S and n not in (*IDS, "policy_code")]
+
 
 def _struct(fields) -> T.StructType:
     return T.StructType(
