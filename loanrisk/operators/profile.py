@@ -6,8 +6,10 @@ of columns (or bins, or grid points), never by the number of loans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,36 +120,73 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+#: What rows of one pair of columns add up to: count, means, squared deviations, products, extremes.
+MOMENTS = ["n", "mean_a", "mean_b", "aa", "bb", "ab", "low_a", "high_a", "low_b", "high_b"]
+
+
+def _pair_moments(values: np.ndarray) -> np.ndarray:
+    """``MOMENTS`` of every pair of columns over the rows where both are present: moment x column x column."""
+    known = ~np.isnan(values)
+    present = known.astype(float)
+    centre = np.where(known.any(0), np.nan_to_num(values).sum(0) / np.maximum(known.sum(0), 1), 0.0)
+    x = np.where(known, values - centre, 0.0)
+    n = present.T @ present
+    sums, squares = x.T @ present, (x * x).T @ present
+    mean = sums / np.maximum(n, 1)
+    deviation = np.maximum(squares - mean * sums, 0.0)
+    products = x.T @ x - mean * sums.T
+    low = np.stack([np.where(k[:, None] & known, values, np.inf).min(0) for k in known.T], 1)
+    high = np.stack([np.where(k[:, None] & known, values, -np.inf).max(0) for k in known.T], 1)
+    mean = mean + centre[:, None]
+    return np.stack([n, mean, mean.T, deviation, deviation.T, products, low, high, low.T, high.T])
+
+
+def _merged_moments(parts: np.ndarray) -> np.ndarray:
+    """Moments of all rows from those of disjoint parts of them, along the first axis."""
+    n, mean_a, mean_b, aa, bb, ab, low_a, high_a, low_b, high_b = np.moveaxis(parts, 1, 0)
+    total = n.sum(0)
+    a, b = ((n * m).sum(0) / np.maximum(total, 1) for m in (mean_a, mean_b))
+    da, db = mean_a - a, mean_b - b
+    return np.stack([total, a, b, (aa + n * da * da).sum(0), (bb + n * db * db).sum(0), (ab + n * da * db).sum(0),
+                     low_a.min(0), high_a.max(0), low_b.min(0), high_b.max(0)])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-NULL.
 
-    One aggregation pass computes the pairwise-complete sums of squares; a pair with
-    fewer than two rows or a constant side gives NULL.
+    Each partition adds up the moments of all pairs batch by batch, and the partitions' moments
+    are merged pair by pair.  A pair with fewer than two rows or a constant side gives NULL.
     """
     cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        aggs += [
-            F.regr_sxx(x[a], x[b]).alias(f"_sbb_{i}_{j}"),
-            F.regr_syy(x[a], x[b]).alias(f"_saa_{i}_{j}"),
-            F.regr_sxy(x[a], x[b]).alias(f"_sab_{i}_{j}"),
-        ]
-    row = df.agg(*aggs)
-    cells = []
-    for i, j in pairs:
-        r = F.try_divide(F.col(f"_sab_{i}_{j}"),
-                         F.sqrt(F.col(f"_saa_{i}_{j}") * F.col(f"_sbb_{i}_{j}")))
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        else:
-            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("corr")))
-        if i != j:
-            cells.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("corr")))
-    return row.select(F.explode(F.array(*cells)).alias("c")).select("c.col_a", "c.col_b", "c.corr")
+    first, second = np.triu_indices(len(cols))
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                values = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], 1)
+                found = _pair_moments(values)
+                total = found if total is None else _merged_moments(np.stack([total, found]))
+        if total is not None:
+            arrays = [pa.array(first, pa.int32()), pa.array(second, pa.int32()), *(pa.array(m[first, second]) for m in total)]
+            yield pa.RecordBatch.from_arrays(arrays, ["a", "b", *MOMENTS])
+
+    def merged(parts: pa.Table) -> pa.Table:
+        n, _, _, aa, bb, ab, low_a, high_a, low_b, high_b = _merged_moments(
+            np.stack([parts[m].to_numpy() for m in MOMENTS], 1))
+        a, b = parts["a"][0].as_py(), parts["b"][0].as_py()
+        defined = n > 1 and low_a < high_a and low_b < high_b and aa * bb > 0
+        corr = None if not defined else 1.0 if a == b else float(np.clip(ab / np.sqrt(aa * bb), -1.0, 1.0))
+        both = [(a, b), (b, a)][: 1 + (a != b)]
+        return pa.table({"col_a": [cols[i] for i, _ in both], "col_b": [cols[j] for _, j in both],
+                         "corr": pa.array([corr] * len(both), pa.float64())})
+
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = values.mapInArrow(moments, "a int, b int, " + ", ".join(f"{m} double" for m in MOMENTS))
+    nothing = df.sparkSession.createDataFrame(
+        [(int(i), int(j), *([0.0] * 6), float("inf"), float("-inf"), float("inf"), float("-inf"))
+         for i, j in zip(first, second)], parts.schema)
+    return parts.union(nothing).groupBy("a", "b").applyInArrow(merged, "col_a string, col_b string, corr double")
 
 
 def correlation_with(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
