@@ -1,25 +1,32 @@
 """Search for an arithmetic scoring formula with high AUC (genetic programming).
 
-Formulas are small trees over feature columns with ``+``, ``-``, ``*``, negation and
-constants in [-1, 1].  The driver only breeds these small trees; the fitness of a whole
-generation is one Spark job: every candidate becomes a column expression, the
-candidates are exploded into ``(candidate, value, label)`` rows and scored by one
-grouped exact AUC.  Fitness is cached per formula text, so repeated formulas cost
-nothing.  A constant or all-NULL output scores 0.5.
+Formulas are trees over feature columns with ``+``, ``-``, ``*``, negation and constants in
+[-1, 1].  The driver only breeds these trees.  One pass over the loans counts the outputs of a
+whole generation in cells of a fixed grid of numbers; the counts of all partitions add up, and
+bound each formula's AUC from both sides.  The exact AUC is measured only for formulas that meet
+in a tournament with bounds that overlap, so the winners are those of an exact search.
 """
 
 from __future__ import annotations
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.operators.boosting import as_array
 from loanrisk.operators.metrics import roc_auc
 
+#: A cell holds the numbers that agree in sign, exponent and the first eight binary digits.
+CELL_SHIFT = 44
+#: Scores closer than this are equal.
+DIGITS = 12
 BINARY = ("add", "sub", "mul")
 
 
@@ -34,16 +41,29 @@ def to_text(t) -> str:
     return f"{kind}({to_text(t[1])}, {to_text(t[2])})"
 
 
-def to_column(t, features: Sequence[str]) -> Column:
+def values(t, columns: np.ndarray) -> np.ndarray:
+    """A formula's output per row; ``columns`` has one line per feature.  NaN stands for no result."""
     kind = t[0]
     if kind == "x":
-        return F.col(features[t[1]])
+        return columns[t[1]]
     if kind == "c":
-        return F.lit(float(t[1]))
-    if kind == "neg":
-        return -to_column(t[1], features)
-    a, b = to_column(t[1], features), to_column(t[2], features)
-    return a + b if kind == "add" else a - b if kind == "sub" else a * b
+        return np.full(columns.shape[1], float(t[1]))
+    with np.errstate(all="ignore"):
+        if kind == "neg":
+            return -values(t[1], columns)
+        a, b = values(t[1], columns), values(t[2], columns)
+        return a + b if kind == "add" else a - b if kind == "sub" else a * b
+
+
+def to_column(t, features: Sequence[str]) -> Column:
+    """The formula as a column of loans; NULL where an input is missing."""
+
+    @F.pandas_udf("double")
+    def score(x: pd.Series) -> pd.Series:
+        out = values(t, np.stack(x.to_numpy()).T) if len(x) else np.zeros(0)
+        return pd.Series(out).astype(object).where(~np.isnan(out), None)
+
+    return score(as_array(features))
 
 
 def height(t) -> int:
@@ -52,12 +72,6 @@ def height(t) -> int:
     return 1 + max(height(c) for c in t[1:])
 
 
-def size(t) -> int:
-    if t[0] in ("x", "c"):
-        return 1
-    return 1 + sum(size(c) for c in t[1:])
-
-
 def from_json(text: str):
     def build(o):
         return tuple(build(x) if isinstance(x, list) else x for x in o)
@@ -76,12 +90,11 @@ class SearchSettings:
     crossover: float = 0.5
     mutation: float = 0.1
     max_height: int = 17
-    max_size: int = 120
     seed: int = 2021
 
 
 class FormulaSearch:
-    """Seeded genetic search over formula trees of at most ``max_height`` and ``max_size``."""
+    """Seeded genetic search over formula trees of at most ``max_height``."""
 
     def __init__(self, n_features: int, settings: SearchSettings = SearchSettings()):
         self.n = n_features
@@ -129,59 +142,114 @@ class FormulaSearch:
         pa = self.rng.choice(list(self._paths(a)))
         return self._put(a, pa, self.grow(self.rng.choice((0, 1, 2)), False))
 
-    def _ok(self, t) -> bool:
-        return height(t) <= self.s.max_height and size(t) <= self.s.max_size
-
-    def pick(self, pop, fit):
-        contenders = [self.rng.randrange(len(pop)) for _ in range(self.s.tournament)]
-        return pop[max(contenders, key=lambda i: fit[i])]
+    def contest(self) -> list[int]:
+        return [self.rng.randrange(self.s.population) for _ in range(self.s.tournament)]
 
-    def run(self, evaluate):
-        """``evaluate(list_of_formulas) -> list_of_auc``; called once per generation.
+    def run(self, fitness):
+        """``fitness`` measures formulas: ``bounds(formulas)`` of the AUC, and ``exact(formulas)``.
 
         Returns ``(best_formula, best_auc, history)``; ``history`` has one
         ``(generation, best_auc, best_text)`` row per generation.
         """
-        cache: dict[str, float] = {}
-        trees: dict[str, tuple] = {}
-
-        def fitness(pop):
-            todo = [t for t in dict.fromkeys(pop, None) if to_text(t) not in cache]
-            if todo:
-                for t, auc in zip(todo, evaluate(todo)):
-                    cache[to_text(t)] = auc
-                    trees[to_text(t)] = t
-            return [cache[to_text(t)] for t in pop]
-
-        pop = self.initial()
-        fit = fitness(pop)
-        history = []
-        for g in range(self.s.generations):
-            nxt = []
-            while len(nxt) < self.s.population:
-                a = self.pick(pop, fit)
-                child = a
+        known: dict[str, tuple[float, float]] = {}
+        everyone = range(self.s.population)
+
+        def settle(named: dict[str, tuple], names: list[str], contests) -> None:
+            """Measure the generation as closely as its contests need."""
+            fresh = [n for n in named if n not in known]
+            known.update(zip(fresh, fitness.bounds([named[n] for n in fresh]) if fresh else [], strict=True))
+            unsure: dict[str, None] = {}
+            for contest in contests:
+                met = dict.fromkeys(names[i] for i in contest)
+                least = max(known[n][0] for n in met) - 10.0**-DIGITS
+                close = [n for n in met if known[n][1] >= least]
+                if len(close) > 1 or contest is everyone:
+                    unsure |= dict.fromkeys(n for n in close if known[n][0] < known[n][1])
+            if unsure:
+                known.update((n, (v, v)) for n, v in zip(unsure, fitness.exact([named[n] for n in unsure]), strict=True))
+
+        pop, bests = self.initial(), []
+        for generation in range(self.s.generations + 1):
+            last = generation == self.s.generations
+            contests = [] if last else [self.contest() for _ in range(2 * self.s.population)]
+            names = [to_text(t) for t in pop]
+            settle(dict(zip(names, pop)), names, [*contests, everyone])
+            winner = lambda contest: max(contest, key=lambda i: round(known[names[i]][0], DIGITS))
+            best = winner(everyone)
+            bests.append((generation, known[names[best]][0], names[best], pop[best]))
+            children = []
+            for first, second in zip(contests[::2], contests[1::2]):
+                parent = child = pop[winner(first)]
                 if self.rng.random() < self.s.crossover:
-                    child = self.crossover(a, self.pick(pop, fit))
+                    child = self.crossover(child, pop[winner(second)])
                 if self.rng.random() < self.s.mutation:
                     child = self.mutate(child)
-                nxt.append(child if self._ok(child) else a)
-            pop = nxt
-            fit = fitness(pop)
-            best = max(range(len(pop)), key=lambda i: fit[i])
-            history.append((g + 1, fit[best], to_text(pop[best])))
-        best_text, best_auc = max(cache.items(), key=lambda kv: kv[1])
-        return trees[best_text], best_auc, history
-
-
-def evaluate_on(rows: DataFrame, features: Sequence[str], label: str):
-    """Fitness function over a (features..., label) table: exact AUC per formula."""
-
-    def evaluate(formulas):
-        exprs = [to_column(t, features) for t in formulas]
-        long = rows.select(label, F.posexplode(F.array(*exprs)).alias("cand", "value"))
-        auc = roc_auc(long, label, "value", by=["cand"]).select("cand", "auc").collect()
-        got = {r["cand"]: r["auc"] for r in auc}
-        return [0.5 if got.get(i) is None else float(got[i]) for i in range(len(formulas))]
-
-    return evaluate
+                children.append(child if height(child) <= self.s.max_height else parent)
+            pop = children
+        top = max(bests, key=lambda b: b[1])
+        return top[3], top[1], [b[:3] for b in bests[1:]]
+
+
+class AucFitness:
+    """AUC of formulas on labelled loans.  Loans without a result drop out; one class alone gives 0.5."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
+        self.rows = rows.where(F.col(label).isNotNull()).select(
+            as_array(features).alias("x"), F.col(label).cast("int").alias("label"))
+
+    def _each(self, formulas, schema: str, found) -> DataFrame:
+        """What ``found(output, label)`` gives for every formula and batch of loans, as rows of ``schema``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                label = batch.column("label").to_numpy()
+                columns = np.ascontiguousarray(batch.column("x").flatten().to_numpy().reshape(len(label), -1).T)
+                for number, t in enumerate(formulas):
+                    out = values(t, columns) + 0.0  # no negative zero
+                    there = ~np.isnan(out)
+                    parts = found(out[there], label[there])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts[0]), number)), *map(pa.array, parts)], names)
+
+        names = ["formula", *(field.split()[0] for field in schema.split(", "))]
+        return self.rows.mapInArrow(run, f"formula long, {schema}")
+
+    def exact(self, formulas) -> list[float]:
+        outputs = self._each(formulas, "output double, label int", lambda out, label: (out, label))
+        auc = {r["formula"]: r["auc"] for r in roc_auc(outputs, "label", "output", by=["formula"]).collect()}
+        return [0.5 if auc.get(i) is None else float(auc[i]) for i in range(len(formulas))]
+
+    def bounds(self, formulas) -> list[tuple[float, float]]:
+        """Least and greatest AUC that the counts per cell allow; equal if no cell mixes different outputs."""
+        cells = self._each(formulas, "cell long, bad long, good long, low double, high double", count_cells)
+        counts = cells.groupBy("formula", "cell").agg(
+            F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.min("low").alias("low"), F.max("high").alias("high"))
+        # A formula has at most 2**20 cells, however many loans there are.
+        below = Window.partitionBy("formula").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+        bad, good = F.col("bad").cast("double"), F.col("good")
+        won = bad * F.coalesce(F.sum("good").over(below), F.lit(0))
+        tied = F.col("low") == F.col("high")
+        sums = counts.select("formula", "bad", "good", (won + F.when(tied, bad * good / 2).otherwise(0)).alias("won"),
+                             F.when(tied, 0).otherwise(bad * good).alias("open"))
+        found = {r["formula"]: r for r in sums.groupBy("formula").agg(
+            *[F.sum(c).alias(c) for c in ("bad", "good", "won", "open")]).collect()}
+
+        def bound(r) -> tuple[float, float]:
+            pairs = r["bad"] * r["good"] if r else 0
+            return (r["won"] / pairs, (r["won"] + r["open"]) / pairs) if pairs else (0.5, 0.5)
+
+        return [bound(found.get(i)) for i in range(len(formulas))]
+
+
+def count_cells(out: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
+    """cell, defaults, others, least and greatest output: outputs counted in cells that keep their order."""
+    order = np.argsort(out)
+    out, bad = out[order], label[order] == 1
+    bits = out.view(np.int64)
+    cell = np.where(bits < 0, bits ^ np.int64(2**63 - 1), bits) >> CELL_SHIFT
+    starts = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1))
+    if not len(starts):
+        return cell, cell, cell, out, out
+    total, n = np.add.reduceat(bad.astype(np.int64), starts), np.diff(starts, append=len(out))
+    return cell[starts], total, n - total, out[starts], out[starts + n - 1]

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loanrisk.operators.formula import FormulaSearch, SearchSettings, evaluate_on, to_column
+from loanrisk.operators.formula import AucFitness, FormulaSearch, SearchSettings, height, to_column
 from loanrisk.operators.impute import knn_impute
 from loanrisk.operators.ordering import running_totals, with_ordinal
 from loanrisk.operators.splits import holdout_split, kfold, stratified_kfold
@@ -151,14 +151,39 @@ def test_formula_search_is_seeded_and_rescoring_is_exact(spark):
     rows = spark.createDataFrame([(float(i % 2), float(i), float((i * 7) % 5)) for i in range(40)],
                                  "label double, x0 double, x1 double")
     settings = SearchSettings(population=20, generations=3, seed=4)
-    best1, auc1, _ = FormulaSearch(2, settings).run(evaluate_on(rows, ["x0", "x1"], "label"))
-    best2, auc2, _ = FormulaSearch(2, settings).run(evaluate_on(rows, ["x0", "x1"], "label"))
+    best1, auc1, _ = FormulaSearch(2, settings).run(AucFitness(rows, ["x0", "x1"], "label"))
+    best2, auc2, _ = FormulaSearch(2, settings).run(AucFitness(rows, ["x0", "x1"], "label"))
     assert best1 == best2 and auc1 == auc2 and 0.0 <= auc1 <= 1.0
     a = rows.select(to_column(best1, ["x0", "x1"])).collect()
     b = rows.select(to_column(best2, ["x0", "x1"])).collect()
     assert a == b
 
 
+def test_formula_search_by_bounds_finds_what_an_exact_search_finds(spark):
+    rng = random.Random(8)
+    # Made-up loans: ties, a missing number, huge numbers and a missing label.
+    rows = [(float(rng.random() < 0.3 + 0.02 * (i % 9)), float(i % 9), rng.gauss(0, 1), rng.gauss(5, 1e-4)) for i in range(900)]
+    rows += [(1.0, None, 0.5, 1.0), (0.0, 1e300, -1e300, 1e300), (None, 1.0, 1.0, 1.0), (0.0, -0.0, 0.0, 5.0)]
+    loans = spark.createDataFrame(rows, "label double, a double, b double, c double").repartition(4)
+    fitness = AucFitness(loans, ["a", "b", "c"], "label")
+
+    class Exact:
+        exact = staticmethod(fitness.exact)
+
+        @staticmethod
+        def bounds(formulas):
+            return [(v, v) for v in fitness.exact(formulas)]
+
+    search = FormulaSearch(3, SearchSettings(population=30, generations=3, seed=1))
+    formulas = [search.grow(4, full) for full in (True, False) for _ in range(20)] + [("c", 0.5)]
+    for (low, high), exact in zip(fitness.bounds(formulas), fitness.exact(formulas), strict=True):
+        assert low - 1e-12 <= exact <= high + 1e-12
+    assert fitness.bounds([("c", 0.5), ("x", 0)])[0] == (0.5, 0.5)
+    found, expected = (FormulaSearch(3, search.s).run(f) for f in (fitness, Exact))
+    assert found[0] == expected[0] and [h[2] for h in found[2]] == [h[2] for h in expected[2]]
+    assert found[1] == pytest.approx(expected[1], abs=1e-12) and height(found[0]) <= 17
+
+
 def test_boosted_prefix_equals_shorter_fit(spark):
     from pyspark.ml.feature import VectorAssembler
 
