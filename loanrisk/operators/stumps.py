@@ -18,9 +18,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.operators.boosting import BINS, FoldModels, bin_edges, binned_blocks, decode_block
+from loanrisk.operators.boosting import FoldModels, bin_edges, binned_blocks, decode_block
 from loanrisk.sources.workspace import cut_lineage
 
+#: As many as a byte can number; a single split needs finer cuts than a deep tree.
+BINS = 256
+
 
 @dataclass(frozen=True)
 class Stump:
@@ -100,7 +103,7 @@ def boost_stumps(train: DataFrame, features: str = "features", label: str = "lab
     first = rows.first()
     if first is None:
         return {-1: StumpEnsemble([], [])}
-    edges = bin_edges(rows, len(first["x"]))
+    edges = bin_edges(rows, len(first["x"]), BINS)
     folds = [-1, *(sorted(r[0] for r in rows.select("fold").distinct().collect()) if fold else ())]
     cutter = FoldModels([""] * len(edges), edges, [], 0.0, [], [])
     held = cut_lineage(binned_blocks(rows, cutter)).rdd.map(decode_block(len(edges))).persist(StorageLevel.MEMORY_AND_DISK)
