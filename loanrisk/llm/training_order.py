@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +80,34 @@ def _tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary, n long, begins long, task long")
 
 
+def _pieces(tokens: DataFrame, before: np.ndarray, sequences: int, layout: Layout, with_ids: bool) -> DataFrame:
+    """Where each document's tokens go, sequence by sequence, and the tokens themselves if asked for."""
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    names = ["first_token", "n_tokens", "slot", "at", "shard"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "ids") if with_ids else (batch,):
+                n = rows.column("n").to_numpy()
+                start = rows.column("begins").to_numpy() + before[rows.column("task").to_numpy()]
+                opening = start // layout.length
+                count = (start + n - 1) // layout.length - opening + 1
+                row = np.repeat(np.arange(len(n)), count)
+                sequence = opening[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                first = np.maximum(sequence * layout.length - start[row], 0)
+                held = np.minimum(n[row], (sequence + 1) * layout.length - start[row]) - first
+                slot = permute(sequence, sequences, layout.key)
+                at = start[row] + first - sequence * layout.length
+                found = [rows.column("doc_id").take(pa.array(row)), *map(pa.array, (first, held, slot, at, slot // layout.shard_records))]
+                if with_ids:
+                    ids = [memoryview(i.as_buffer()) for i in rows.column("ids")]
+                    found.append(pa.array([bytes(ids[r][2 * f : 2 * (f + h)]) for r, f, h in zip(row, first, held)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(found, ["doc_id", *names, *(["piece"] if with_ids else [])])
+
+    read = tokens.select("doc_id", "n", "begins", "task", *(["ids"] if with_ids else []))
+    return read.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names) + (", piece binary" if with_ids else ""))
+
+
 def _records(pieces: DataFrame, layout: Layout, end: bytes) -> DataFrame:
     """One record per slot from its pieces, which come in order."""
 
@@ -122,37 +149,16 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, layout:
         before = np.zeros(int(runs["task"].max()) + 1 if total else 1, np.int64)
         before[runs["task"].to_numpy(np.int64)] = runs["n"].cumsum() - runs["n"]
 
-        @F.pandas_udf("long")
-        def place(task: pd.Series, begins: pd.Series) -> pd.Series:
-            return begins + before[task.to_numpy()]
-
-        @F.pandas_udf("long")
-        def slot(sequence: pd.Series) -> pd.Series:
-            return pd.Series(permute(sequence.to_numpy(), sequences, layout.key))
-
-        start = F.col("start")
-        laid = tokens.withColumn("start", place("task", "begins"))
-        cut = laid.withColumn(
-            "sequence", F.explode(F.sequence(F.floor(start / length), F.floor((start + F.col("n") - 1) / length)))
-        )
-        first = F.greatest(F.col("sequence") * length - start, F.lit(0))
-        pieces = (
-            cut.withColumn("first_token", first)
-            .withColumn("n_tokens", F.least(F.col("n"), (F.col("sequence") + 1) * length - start) - first)
-            .withColumn("at", start + F.col("first_token") - F.col("sequence") * length)
-            .withColumn("slot", slot("sequence"))
-            .withColumn("shard", F.floor(F.col("slot") / layout.shard_records).cast("int"))
-        )
-        piece = F.substring("ids", (2 * F.col("first_token") + 1).cast("int"), (2 * F.col("n_tokens")).cast("int"))
         ranged = (
-            pieces.select("shard", "slot", "at", piece.alias("piece"))
-            .repartitionById(max(1, -(-sequences // layout.shard_records)), F.col("shard"))
+            _pieces(tokens, before, sequences, layout, True).select("shard", "slot", "at", "piece")
+            .repartitionById(max(1, -(-sequences // layout.shard_records)), F.col("shard").cast("int"))
             .sortWithinPartitions("slot", "at")
         )
         # Spark's text writer adds the line feed, and commits each shard as a whole.
         _records(ranged, layout, b"\0").select(F.col("value").cast("string")).write.text(path)
         where = (F.col("slot") % layout.shard_records) * layout.stride + 2 * F.col("at")
-        index = pieces.select("doc_id", "first_token", "n_tokens", "slot", "at", "shard", where.alias("byte_offset"))
+        index = _pieces(tokens, before, sequences, layout, False).withColumn("shard", F.col("shard").cast("int"))
+        index = index.withColumn("byte_offset", where)
         return scratch.save(index, keep=True)
 
 
