@@ -215,6 +215,37 @@ def test_site_boilerplate_goes(spark):
     assert text == {i: words(i * 50, 20) for i in range(9)} | {9: ""}
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    story, title = words(0, 40), "Its title"
+    shells = [
+        '<div class="content has-sidebar"><p>{}</p></div>', '<div class="side-by-side"><p>{}</p></div>', '<div id="related-work"><p>{}</p></div>',
+        '<div class="subscriber-content"><p>{}</p></div>', "<form id=aspnet><div><p>{}</p></div></form>", '<div class="page-header"><p>{}</p></div>',
+        '<article>One teaser</article><div><p>{}</p></div><article>Two</article>',
+    ]
+    for shell in shells:
+        assert story in [b.text for b in html.main_blocks(shell.format(story))], shell
+    page = f'<article><header class="entry-header"><h1>{title}</h1></header><p>{story}</p><div class="comment-list">{story}</div></article>'
+    assert [b.text for b in html.main_blocks(page)] == [title, story]
+    for name in ("ad", "site-footer", "sidebar", "main-menu", "cookie-banner", "share-buttons", "related-posts", "newsletter-signup", "comments-area"):
+        assert [b.text for b in html.main_blocks(f"<div><p>{story}</p></div><div class='x {name}'>Not this</div>")] == [story], name
+
+
+def test_a_story_on_most_pages_of_a_site_stays(spark):
+    rows = [(i, f"http://h.example/{i}", f"<article><p>{words(0 if i < 80 else i * 50, 20)}</p><i>{i} views</i></article>"
+             "<div class=x>Read on</div>") for i in range(100)]
+    text = html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in text if words(0 if r.page_id < 80 else r.page_id * 50, 20) in r.text} == set(range(100))
+
+
+def test_training_order_of_a_very_long_text(spark, ranks, tmp_path):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "long text " * 500_000), (3, None)], "doc_id long, text string")
+    layout = order.Layout(length=64, shard_records=1000)
+    index = order.write_in_training_order(docs, ranks, str(tmp_path / "shards"), layout)
+    sums = index.groupBy("doc_id").agg(F.sum("n_tokens").alias("n"), F.max(F.col("first_token") + F.col("n_tokens")).alias("end"))
+    assert all(r.n == r.end for r in sums.collect()) and sums.count() == 3
+    assert index.groupBy("slot").agg(F.sum("n_tokens").alias("n")).where("n < 64").count() <= 1
+
+
 def labelled(spark, forms):
     """Made-up findings amid invented words."""
     rows = []
