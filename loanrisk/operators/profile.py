@@ -7,6 +7,7 @@ of columns (or bins, or grid points), never by the number of loans.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -272,3 +273,48 @@ def score_density(df: DataFrame, score: str, by: Sequence[str] = (), points: int
         *by, F.col("point").cast("int"), x2.alias("x"),
         F.when(F.col("_h") > 0, F.col("_s") / (F.col("_n") * F.col("_h"))).alias("density"),
     )
+
+
+def distribution_shift(base: DataFrame, others: dict[str, DataFrame], numeric: Sequence[str],
+                       categorical: Sequence[str]) -> DataFrame:
+    """How far each column of other tables lies from ``base``: one row per table and column that it has.
+
+    ``distance`` is, for numbers, the largest gap between the two shares of values up to any
+    value, and for categories half the sum of the gaps between their shares.  NULLs count only in
+    the missing shares; without any value on one side the distance is NULL.  Values are counted
+    before they are sorted, and the running totals need no single-task window.
+    """
+    tables = {"base": base, **{f"other_{i}": t for i, t in enumerate(others.values())}}
+
+    def counts(columns: Sequence[str], kind: str) -> DataFrame:
+        parts = []
+        for name, table in tables.items():
+            own = [c for c in columns if c in table.columns]
+            long = table.select(*[F.col(c).cast(kind).alias(c) for c in own]).unpivot([], own, "column_name", "value")
+            parts.append(long.select("column_name", "value", *[F.lit(int(n == name)).alias(n) for n in tables]))
+        return reduce(DataFrame.unionByName, parts).groupBy("column_name", "value").agg(*[F.sum(n).alias(n) for n in tables])
+
+    def totals(counted: DataFrame) -> DataFrame:
+        missing = [F.sum(F.when(F.col("value").isNull(), F.col(n)).otherwise(0)).alias(f"{n}_missing") for n in tables]
+        return counted.groupBy("column_name").agg(*[F.sum(n).alias(f"{n}_rows") for n in tables], *missing)
+
+    def gap(name: str):
+        share = [F.try_divide(F.col(n), F.col(f"{n}_rows") - F.col(f"{n}_missing")) for n in ("base", name)]
+        return F.abs(share[0] - share[1])
+
+    numbers, words = counts(numeric, "double"), counts(categorical, "string")
+    ranked = running_totals(numbers.where(F.col("value").isNotNull()), "value", list(tables), "column_name")
+    upto = ranked.select("column_name", *[(F.col(n) + F.col(f"{n}_before")).alias(n) for n in tables])
+    results = []
+    for counted, shares, total in ((numbers, upto, F.max), (words, words.where(F.col("value").isNotNull()), lambda g: F.sum(g) / 2)):
+        sizes = totals(counted)
+        distances = shares.join(sizes, "column_name").groupBy("column_name").agg(
+            *[total(gap(n)).alias(f"{n}_distance") for n in list(tables)[1:]])
+        results.append(sizes.join(distances, "column_name", "left"))
+    both = results[0].unionByName(results[1])
+    missing = lambda n: F.try_divide(F.col(f"{n}_missing"), F.col(f"{n}_rows"))
+    return reduce(DataFrame.unionByName, [
+        both.where(F.col("column_name").isin([c for c in (*numeric, *categorical) if c in table.columns])).select(
+            F.lit(population).alias("population"), "column_name", missing(f"other_{i}").alias("missing_share"),
+            missing("base").alias("train_missing_share"), F.col(f"other_{i}_distance").alias("distance"))
+        for i, (population, table) in enumerate(others.items())])
