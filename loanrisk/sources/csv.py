@@ -9,6 +9,7 @@ category columns (`' B'`, `'finance '`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,18 @@ def csv_scan_encoded(
 def csv_scan_parts(
     spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read several part files as one table; headers are checked against the schema."""
-    return _reader(spark, schema, None).option("enforceSchema", "false").csv(list(paths))
+    """Read several part files as one table; each part's header says the order of its columns.
+
+    Parts must have the same columns.  With a schema, a header that names others is an error.
+    """
+    def part(path: str) -> DataFrame:
+        if schema is None:
+            return csv_scan(spark, path)
+        header = spark.read.option("header", "true").options(**_KEEP_SPACE).csv(path).columns
+        return _reader(spark, T.StructType([schema[c] for c in header]), None).option("enforceSchema", "false").csv(path)
+
+    table = reduce(DataFrame.unionByName, map(part, paths))
+    return table.select(*schema.names) if schema is not None else table
 
 
 def csv_sink(df: DataFrame, path: str, encoding: str | None = None) -> str:

@@ -16,7 +16,7 @@ from loanrisk.operators.ordering import running_totals, with_ordinal
 from loanrisk.operators.splits import holdout_split, kfold, stratified_kfold
 from loanrisk.operators.transforms import MeanFiller, Standardizer, VocabularyEncoder, VocabularyModel
 from loanrisk.plans.recipes import encoded_vector_stages
-from loanrisk.sources.csv import csv_scan_encoded, csv_sink
+from loanrisk.sources.csv import csv_scan_encoded, csv_scan_parts, csv_sink
 from loanrisk.sources.tables import read_table
 
 
@@ -147,6 +147,16 @@ def test_csv_roundtrip_keeps_text(spark, scratch_dir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_parts_are_aligned_by_their_headers(spark, scratch_dir):
+    df = spark.createDataFrame([(1, " B", 2.5), (2, None, None)], "id long, a string, x double")
+    csv_sink(df, f"{scratch_dir}/one")
+    csv_sink(df.select("x", "id", "a"), f"{scratch_dir}/two")
+    paths = [f"{scratch_dir}/one", f"{scratch_dir}/two"]
+    for schema in (df.schema, None):
+        back = csv_scan_parts(spark, paths, schema)
+        assert sorted(map(str, back.select("id", "a", "x").collect())) == sorted(map(str, df.collect() * 2))
+
+
 def test_formula_search_is_seeded_and_rescoring_is_exact(spark):
     rows = spark.createDataFrame([(float(i % 2), float(i), float((i * 7) % 5)) for i in range(40)],
                                  "label double, x0 double, x1 double")
