@@ -7,9 +7,11 @@ variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
+import pickle
 import tempfile
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -63,3 +65,17 @@ def large_dir(data_root) -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="loanrisk-case-")
+
+
+@pytest.fixture()
+def collected(monkeypatch):
+    """Bytes of every result that reaches the driver from an RDD."""
+    sizes, collect = [], RDD.collect
+
+    def measured(self):
+        found = collect(self)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
