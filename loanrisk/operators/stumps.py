@@ -1,8 +1,8 @@
 """AdaBoost over one-split trees, for all folds at once.
 
 The loans are cut into bins once.  A round is one pass that sums the weight of either class per
-column and bin; every possible stump, its error and the next weights follow from these sums.  A
-loan's weight follows from the stumps so far, so no table of weights is kept.
+column and bin.  The sums of a column meet in one task, which finds the best split there; the stump,
+its error and the next weights follow from these splits.  A loan's weight follows from the stumps so far, so no table of weights is kept.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +56,10 @@ class StumpEnsemble:
         return (reduce(lambda a, b: a + b, votes, F.lit(0.0)) > 0).cast("int")
 
 
-def _class_weights(models: list[list[Stump]], scales: list[float], folds: list[int]):
-    """Weight per model, class, column and bin."""
+def _class_weights(models: list[list[Stump]], scales: list[float], folds: list[int], parts: int):
+    """Weight per model, class, column and bin, in ``parts`` of some columns each."""
 
-    def run(blocks: Iterator[dict[str, np.ndarray]]) -> Iterator[np.ndarray]:
+    def run(blocks: Iterator[dict[str, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
         total = 0
         for block in blocks:
             bins, y = block["bins"], block["label"] == 1
@@ -74,18 +74,42 @@ def _class_weights(models: list[list[Stump]], scales: list[float], folds: list[i
                     found[m, side] = np.bincount(cells[own].ravel(), np.repeat(weight[own], width), width * BINS)
             total = total + found
         if not isinstance(total, int):
-            yield total.reshape(len(folds), 2, -1, BINS)
+            sums = total.reshape(len(folds), 2, -1, BINS)
+            for part in range(parts):
+                yield part, sums[:, :, part::parts]
 
     return run
 
 
-def _best_stump(sums: np.ndarray, rate: float) -> tuple[Stump, float]:
-    """The split with the purest sides, and the share of weight that it labels wrongly."""
-    below = np.cumsum(sums, -1)
-    above = below[..., -1:] - below
-    impurity = sum(s[0] * s[1] / np.maximum(s.sum(0), 1e-300) for s in (below, above))
-    column, cut = map(int, np.unravel_index(np.argmin(impurity), impurity.shape))
-    sides = [s[:, column, cut] for s in (below, above)]
+def _best_splits(found: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per model and column of a part, the split with the purest sides: impurity, bin, and the weight of either class below and above."""
+    parts: dict[int, np.ndarray] = {}
+    for part, sums in found:
+        parts[part] = parts[part] + sums if part in parts else sums
+    for part, sums in parts.items():
+        below = np.cumsum(sums, -1)
+        above = below[..., -1:] - below
+        impurity = sum(s[:, 0] * s[:, 1] / np.maximum(s.sum(1), 1e-300) for s in (below, above))
+        cut = np.argmin(impurity, -1)[..., None]
+        sides = [np.take_along_axis(s[:, side], cut, -1) for s in (below, above) for side in (0, 1)]
+        yield part, np.concatenate([np.take_along_axis(impurity, cut, -1), cut, *sides], -1)
+
+
+def _round(held: RDD, models: list[list[Stump]], scales: list[float], folds: list[int], width: int) -> np.ndarray:
+    """The best split per model and column."""
+    parts = 1 if held.getNumPartitions() == 1 else min(8, width)
+    sums = held.mapPartitions(_class_weights(models, scales, folds, parts))
+    together = sums if parts == 1 else sums.partitionBy(parts, lambda part: part)
+    splits = np.zeros((len(models), width, 6))
+    for part, found in together.mapPartitions(_best_splits).collect():
+        splits[:, part::parts] = found
+    return splits
+
+
+def _best_stump(splits: np.ndarray, rate: float) -> tuple[Stump, float]:
+    """The stump of the best column, and the share of weight that it labels wrongly."""
+    column = int(np.argmin(splits[:, 0]))
+    cut, sides = int(splits[column, 1]), splits[column, 2:].reshape(2, 2)
     error = float(sum(s.min() for s in sides) / max(sum(s.sum() for s in sides), 1e-300))
     alpha = rate * math.log((1 - error) / error) if 0 < error < 1 else 1.0
     return Stump(column, cut, *(int(s[1] > s[0]) for s in sides), alpha), error
@@ -111,9 +135,8 @@ def boost_stumps(train: DataFrame, features: str = "features", label: str = "lab
     scales, growing = [0.0] * len(folds), set(range(len(folds)))
     for _ in range(rounds):
         active = sorted(growing)
-        task = _class_weights([models[m] for m in active], [scales[m] for m in active], [folds[m] for m in active])
-        sums = held.mapPartitions(task).treeReduce(lambda a, b: a + b, depth=1 if held.getNumPartitions() <= 32 else 2)
-        for m, found in zip(active, sums, strict=True):
+        splits = _round(held, [models[m] for m in active], [scales[m] for m in active], [folds[m] for m in active], len(edges))
+        for m, found in zip(active, splits, strict=True):
             stump, error = _best_stump(found, rate)
             if error < 0.5:
                 models[m].append(stump)

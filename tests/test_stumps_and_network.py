@@ -55,6 +55,13 @@ def test_stumps_equal_a_plain_search(spark):
     assert {tuple(r.x): r.p for r in found} == expected
 
 
+def test_stumps_send_only_the_best_splits(spark, collected):
+    x = np.random.default_rng(4).normal(size=(400, 30))
+    rows = spark.createDataFrame([(r.tolist(), float(r[3] + r[8] > 0)) for r in x], "x array<double>, label double")
+    found = boost_stumps(rows.repartition(4).select(array_to_vector("x").alias("features"), "label"), rounds=3)
+    assert len(found[-1].stumps) == 3 and 0 < max(collected) < 20_000
+
+
 def test_stumps_on_held_out_loans(spark, mid_dir):
     fit, test = split(spark, mid_dir, numeric_grade_stages())
     majority = 1 - test.agg(F.avg("label")).first()[0]
