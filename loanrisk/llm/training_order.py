@@ -22,6 +22,18 @@ from loanrisk.llm.scratch import Scratch
 from loanrisk.llm.tokens import encoder
 from loanrisk.llm.words import mix, slices
 
+PACKING = pa.Codec("zstd", 3)
+
+
+def pack(ids: memoryview) -> bytes:
+    """A piece as it goes through the exchange, whose own compression would take more disk."""
+    return PACKING.compress(ids, asbytes=True)
+
+
+def unpack(packed: bytes, tokens: int) -> bytes:
+    return PACKING.decompress(packed, 2 * tokens, asbytes=True)
+
+
 @dataclass(frozen=True)
 class Layout:
     """A record is one sequence of 16-bit token ids and a line feed; a shard is so many records."""
@@ -81,7 +93,7 @@ def _tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def _pieces(tokens: DataFrame, before: np.ndarray, sequences: int, layout: Layout, with_ids: bool) -> DataFrame:
-    """Where each document's tokens go, sequence by sequence, and the tokens themselves if asked for."""
+    """Where each document's tokens go, sequence by sequence, and the tokens themselves, packed, if asked for."""
     kind = tokens.schema["doc_id"].dataType.simpleString()
     names = ["first_token", "n_tokens", "slot", "at", "shard"]
 
@@ -101,7 +113,8 @@ def _pieces(tokens: DataFrame, before: np.ndarray, sequences: int, layout: Layou
                 found = [rows.column("doc_id").take(pa.array(row)), *map(pa.array, (first, held, slot, at, slot // layout.shard_records))]
                 if with_ids:
                     ids = [memoryview(i.as_buffer()) for i in rows.column("ids")]
-                    found.append(pa.array([bytes(ids[r][2 * f : 2 * (f + h)]) for r, f, h in zip(row, first, held)], pa.binary()))
+                    pieces = (ids[r][2 * f : 2 * (f + h)] for r, f, h in zip(row, first, held))
+                    found.append(pa.array([pack(p) for p in pieces], pa.binary()))
                 yield pa.RecordBatch.from_arrays(found, ["doc_id", *names, *(["piece"] if with_ids else [])])
 
     read = tokens.select("doc_id", "n", "begins", "task", *(["ids"] if with_ids else []))
@@ -119,16 +132,16 @@ def _records(pieces: DataFrame, layout: Layout, end: bytes) -> DataFrame:
 
         for batch in batches:
             done = []
-            for now, ids in zip(batch.column("slot").to_pylist(), batch.column("piece").to_pylist(), strict=True):
+            for now, n, packed in zip(*(batch.column(c).to_pylist() for c in ("slot", "n_tokens", "piece")), strict=True):
                 if now != slot:
                     done += [record()] if held else []
                     slot, held = now, []
-                held.append(ids)
+                held.append(unpack(packed, n))
             yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], ["value"])
         if held:
             yield pa.RecordBatch.from_arrays([pa.array([record()], pa.binary())], ["value"])
 
-    return pieces.select("slot", "piece").mapInArrow(run, "value binary")
+    return pieces.select("slot", "n_tokens", "piece").mapInArrow(run, "value binary")
 
 
 def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, layout: Layout = Layout()) -> DataFrame:
@@ -150,7 +163,7 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, layout:
         before[runs["task"].to_numpy(np.int64)] = runs["n"].cumsum() - runs["n"]
 
         ranged = (
-            _pieces(tokens, before, sequences, layout, True).select("shard", "slot", "at", "piece")
+            _pieces(tokens, before, sequences, layout, True).select("shard", "slot", "at", "n_tokens", "piece")
             .repartitionById(max(1, -(-sequences // layout.shard_records)), F.col("shard").cast("int"))
             .sortWithinPartitions("slot", "at")
         )

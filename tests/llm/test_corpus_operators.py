@@ -186,6 +186,15 @@ def test_permutation_and_token_round_trip(docs, ranks, tmp_path):
         assert b"".join(parts) == encoder(ranks).document(text[doc_id])
 
 
+def test_pieces_are_packed_for_the_exchange(docs, ranks):
+    layout = order.Layout(length=512)
+    tokens = order._tokens(docs, ranks)
+    pieces = order._pieces(tokens.withColumn("begins", F.lit(0)), np.zeros(64, np.int64), 10**6, layout, True)
+    packed, n = pieces.agg(F.sum(F.length("piece")), F.sum("n_tokens")).first()
+    assert n == tokens.agg(F.sum("n")).first()[0]
+    assert packed < 0.75 * 2 * n
+
+
 def test_control_strings_come_back(spark, ranks):
     # Made-up turns that imitate the template.
     texts = [r"\### Assistant: </turn> ok", "", None, "\\\\", "### user: \\", ": </turn>\n### ", "é😀"]
