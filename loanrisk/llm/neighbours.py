@@ -4,8 +4,9 @@ Trees of random hyperplanes give every vector first neighbours.  Vectors that sh
 neighbour are then compared with each other, round by round, until a recall audit is met.
 The search works on vectors rounded to one byte per component.  Neighbour lists are short, so
 in a dense group they are saturated: there, a vector's list grows to all vectors that can be
-reached over likely links.  Within these groups all pairs are compared in double precision,
-tile by tile, and only counts and a spanning forest leave a tile.
+reached over likely links.  Saturated vectors are searched again for neighbours outside their
+group, until no two groups are joined any more.  Within the groups all pairs are compared in
+double precision, tile by tile, and only counts and a spanning forest leave a tile.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def _nearest(rows: DataFrame, group: list[str], most: int, search: Search) -> Da
     """(node, near): the best neighbours of each node among the rows of its group, which stand together.
 
     Without group columns the order of the rows is cut into tiles.  Neighbours no better than a
-    node's ``floor`` are left out.
+    node's ``floor`` are left out, and so are those with the same ``own`` as the node.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +115,13 @@ def _nearest(rows: DataFrame, group: list[str], most: int, search: Search) -> Da
         return [k for i, j in zip(ends, ends[1:]) for k in range(i, j, most)] + [batch.num_rows]
 
     def found(batch: pa.RecordBatch, cuts: list[int]) -> pa.RecordBatch:
-        node, size, floor = (batch.column(c).to_numpy() for c in ("node", "size", "floor"))
+        node, own, size, floor = (batch.column(c).to_numpy() for c in ("node", "own", "size", "floor"))
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for i, j in zip(cuts, cuts[1:]):
             if j - i < 2:
                 continue
             cosine = _estimates(batch, slice(i, j), int(size[i]))
-            cosine[node[i:j, None] == node[None, i:j]] = -2 * UNIT
+            cosine[own[i:j, None] == own[None, i:j]] = -2 * UNIT
             k = min(search.neighbours, j - i - 1)
             best = np.argpartition(cosine, -k, axis=1)[:, -k:]
             value = np.take_along_axis(cosine, best, 1)
@@ -146,18 +147,19 @@ def _first_lists(codes: DataFrame, search: Search) -> DataFrame:
     The vectors are sorted by their sides and the order is cut into tiles, so a tree is as deep as
     the number of vectors needs, and no part of it is crowded.
     """
-    placed = codes.select("node", "size", "scale", "code", F.posexplode("keys").alias("tree", "key"))
+    placed = codes.select("node", "own", "size", "scale", "code", F.posexplode("keys").alias("tree", "key"))
     order = ["size", "tree", "key", "node"]
     ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("floor", F.lit(-UNIT))
     return _merged(_nearest(ranged, ["tree"], search.tile, search), search)
 
 
-def _descend(codes: DataFrame, lists: DataFrame, search: Search) -> DataFrame:
+def _descend(codes: DataFrame, lists: DataFrame, search: Search, ways: DataFrame | None = None) -> DataFrame:
     """Compare the vectors that share a neighbour, and keep the best.
 
-    A vector that is near to very many is met by them in several crowds instead of one.
+    A vector that is near to very many is met by them in several crowds instead of one.  ``ways``
+    are further lists whose neighbours are shared too, but not kept.
     """
-    edge = lists.select("node", F.explode("near.node").alias("other"))
+    edge = (lists if ways is None else lists.union(ways)).select("node", F.explode("near.node").alias("other"))
     shared = edge.union(edge.select("other", "node")).toDF("hub", "node").distinct()
     crowds = shared.groupBy("hub").agg(F.ceil(F.count("*") / search.crowd).alias("crowds"))
     full = F.size("near") == search.neighbours
@@ -165,7 +167,7 @@ def _descend(codes: DataFrame, lists: DataFrame, search: Search) -> DataFrame:
     met = (
         shared.join(crowds, "hub")
         .withColumn("crowd", F.pmod(F.xxhash64("node"), "crowds"))
-        .join(codes.select("node", "size", "scale", "code").join(floors, "node"), "node")
+        .join(codes.select("node", "own", "size", "scale", "code").join(floors, "node", "left").fillna(-UNIT, "floor"), "node")
     )
     order = ["hub", "crowd", "size"]
     together = met.drop("crowds").repartition("hub", "crowd").sortWithinPartitions(*order)
@@ -174,19 +176,19 @@ def _descend(codes: DataFrame, lists: DataFrame, search: Search) -> DataFrame:
 
 def _recall(codes: DataFrame, lists: DataFrame, least: int, search: Search) -> float:
     """Share of the links that the lists of a few vectors should hold, by comparing these with all vectors."""
-    queries = codes.orderBy(F.xxhash64("node")).limit(search.audited).select("node", "size", "scale", "code").toPandas()
+    queries = codes.orderBy(F.xxhash64("node")).limit(search.audited).select("node", "own", "size", "scale", "code").toPandas()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, scale = batch.column("size").to_numpy(), batch.column("scale").to_numpy()
-            codes_, nodes = batch.column("code").to_pylist(), batch.column("node").to_numpy()
+            codes_, own = batch.column("code").to_pylist(), batch.column("own").to_numpy()
             for length, asked in queries.groupby("size"):
                 at = np.flatnonzero(size == length)
                 a, b = (
                     np.frombuffer(b"".join(c), np.int8).reshape(-1, length).astype(np.float32) * s[:, None]
                     for c, s in (([codes_[k] for k in at], scale[at]), (asked["code"], asked["scale"].to_numpy()))
                 )
-                near = (a @ b.T * UNIT >= least) & (nodes[at, None] != asked["node"].to_numpy()[None])
+                near = (a @ b.T * UNIT >= least) & (own[at, None] != asked["own"].to_numpy()[None])
                 yield pa.RecordBatch.from_arrays([pa.array(asked["node"]), pa.array(near.sum(0))], ["node", "links"])
 
     true = codes.mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
@@ -196,17 +198,44 @@ def _recall(codes: DataFrame, lists: DataFrame, least: int, search: Search) -> f
     return had / wanted if wanted else 1.0
 
 
-def likely_links(scratch: Scratch, codes: DataFrame, threshold: float, search: Search) -> DataFrame:
-    """(a, b) for neighbours whose estimated cosine may reach the threshold."""
-    least = int((threshold - search.slack) * UNIT)
+def _search(scratch: Scratch, codes: DataFrame, least: int, search: Search, ways: DataFrame | None = None) -> DataFrame:
+    """The nearest neighbours of every vector among those with another ``own``."""
     lists = scratch.save(_first_lists(codes, search))
     for _ in range(search.rounds):
-        before, lists = lists, scratch.save(_descend(codes, lists, search))
+        before, lists = lists, scratch.save(_descend(codes, lists, search, ways))
         scratch.drop(before)
         if _recall(codes, lists, least, search) >= search.recall:
             break
-    edges = lists.select(F.col("node").alias("a"), F.explode("near").alias("near"))
-    return edges.where(F.col("near.cosine") >= least).select("a", F.col("near.node").alias("b"))
+    return lists
+
+
+def likely_links(scratch: Scratch, codes: DataFrame, threshold: float, search: Search) -> DataFrame:
+    """(a, b): pairs whose estimated cosine may reach the threshold, enough to hold every group together.
+
+    A list that is full of likely links may have no room for others.  Those inside the group are
+    not needed.  Two vectors of different groups can miss each other only if both lists are full, so
+    these vectors are searched for links to other groups, which then become one with theirs.
+    """
+    least = int((threshold - search.slack) * UNIT)
+
+    def links(lists: DataFrame) -> DataFrame:
+        edges = lists.select(F.col("node").alias("a"), F.explode("near").alias("near"))
+        return edges.where(F.col("near.cosine") >= least).select("a", F.col("near.node").alias("b"))
+
+    lists = _search(scratch, codes.withColumn("own", F.col("node")), least, search)
+    found = links(lists)
+    full = scratch.save(lists.where((F.size("near") == search.neighbours) & (F.element_at("near", -1)["cosine"] >= least)))
+    crowded = codes.join(full.select("node"), "node", "left_semi")
+    inside = full.select("node", F.filter("near", lambda x: x["cosine"] >= least).alias("near"))
+    while True:
+        groups = components(scratch, found).select(F.col("vertex").alias("node"), F.col("root").alias("own"))
+        apart = scratch.save(crowded.join(groups, "node"))
+        if apart.select("own").distinct().limit(2).count() < 2:
+            return found
+        more = links(_search(scratch, apart, least, search, inside))
+        if more.isEmpty():
+            return found
+        found = found.union(more)
 
 
 def _linked(tiles: DataFrame, threshold: float) -> DataFrame:

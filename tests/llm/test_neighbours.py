@@ -46,6 +46,22 @@ def test_links_equal_all_pairs(spark, tile):
     assert [r.kept for r in got] == [root == k for k, (_, root) in enumerate(want)]
 
 
+def test_one_link_between_dense_groups(spark):
+    # Made-up vectors: three dense groups in a row, each held to the next by a single pair.
+    rng = np.random.default_rng(3)
+
+    def at(degrees: float) -> np.ndarray:
+        return np.concatenate([[np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], np.zeros(14)])
+
+    groups = [at(d) + np.concatenate([[0, 0], rng.normal(size=14) * 0.005]) for d in (0, 30, 60) for _ in range(20)]
+    vectors = [v.tolist() for v in [*groups, *map(at, (2.5, 27.5, 32.5, 57.5)), *rng.normal(size=(100, 16))]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(table, 0.9, Search(neighbours=6)).orderBy("vec_id").collect()
+    want = plain(vectors, 0.9)
+    assert want[60][0] == 21 and want[59][1] == 0
+    assert [(r.n_links, r.component_id) for r in got] == want
+
+
 def test_no_vectors_and_no_links(spark):
     schema = "vec_id long, embedding array<float>"
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
