@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from loanrisk.operators.learners import linear_svm_model
-from loanrisk.plans.model_jobs import rbf_svm_scores
+from loanrisk.operators.learners import linear_svm_model, random_forest_model
+from loanrisk.plans.model_jobs import random_forest_scores, rbf_svm_scores
 from loanrisk.sources.workspace import spread
 
 
@@ -24,3 +24,20 @@ def test_the_kernel_svm_lifts_spread_rows(spark, small_dir, monkeypatch):
     monkeypatch.setattr("loanrisk.plans.model_jobs.spread", lambda rows: spread(rows, 20))
     rbf_svm_scores(spark, small_dir)
     assert max(len(p) for p in seen[0].select("label").rdd.glom().collect()) <= 30
+
+
+def largest_part(rows) -> int:
+    return max(len(p) for p in rows.select("label").rdd.glom().collect())
+
+
+def test_the_forest_is_fitted_on_even_partitions(spark, small_dir, monkeypatch):
+    seen = []
+
+    def kept(rows, *args, **settings):
+        seen.append(rows)
+        return random_forest_model(rows, *args, **settings | {"trees": 1, "max_depth": 1})
+
+    monkeypatch.setattr("loanrisk.plans.model_jobs.random_forest_model", kept)
+    monkeypatch.setattr("loanrisk.sources.workspace.FIT_ROWS", 20)
+    random_forest_scores(spark, small_dir)
+    assert largest_part(seen[-1]) <= seen[-1].count() / 4
