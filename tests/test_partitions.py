@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from loanrisk.operators.learners import linear_svm_model, random_forest_model
 from loanrisk.plans.model_jobs import random_forest_scores, rbf_svm_scores
-from loanrisk.sources.workspace import spread
+from loanrisk.plans.report_jobs import svm_grid_search
+from loanrisk.sources.workspace import cut_lineage, spread
 
 
 def test_spread_bounds_the_rows_of_a_partition(spark):
@@ -41,3 +42,17 @@ def test_the_forest_is_fitted_on_even_partitions(spark, small_dir, monkeypatch):
     monkeypatch.setattr("loanrisk.sources.workspace.FIT_ROWS", 20)
     random_forest_scores(spark, small_dir)
     assert largest_part(seen[-1]) <= seen[-1].count() / 4
+
+
+def test_the_grid_search_lifts_evenly_spread_loans(spark, small_dir, monkeypatch):
+    seen = []
+
+    def kept(rows):
+        seen.append(cut_lineage(rows))
+        return seen[-1]
+
+    monkeypatch.setattr("loanrisk.plans.report_jobs.cut_lineage", kept)
+    monkeypatch.setattr("loanrisk.plans.report_jobs.GRID", [(1.0, "rbf", 5.0)])
+    monkeypatch.setattr("loanrisk.sources.workspace.FIT_ROWS", 20)
+    svm_grid_search(spark, small_dir)
+    assert all(largest_part(rows) <= rows.count() / 4 for rows in seen)
