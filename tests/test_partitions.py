@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from loanrisk.operators.learners import linear_svm_model, random_forest_model
 from loanrisk.plans.model_jobs import random_forest_scores, rbf_svm_scores
-from loanrisk.plans.report_jobs import svm_grid_search
-from loanrisk.sources.workspace import cut_lineage, spread
+from loanrisk.plans.report_jobs import svm_grid_search, svm_out_of_fold_scoring
+from loanrisk.sources.workspace import spread
 
 
 def test_spread_bounds_the_rows_of_a_partition(spark):
@@ -44,15 +46,28 @@ def test_the_forest_is_fitted_on_even_partitions(spark, small_dir, monkeypatch):
     assert largest_part(seen[-1]) <= seen[-1].count() / 4
 
 
-def test_the_grid_search_lifts_evenly_spread_loans(spark, small_dir, monkeypatch):
-    seen = []
+class Reached(Exception):
+    """Ends a job once the rows in question are seen."""
 
-    def kept(rows):
-        seen.append(cut_lineage(rows))
-        return seen[-1]
 
-    monkeypatch.setattr("loanrisk.plans.report_jobs.cut_lineage", kept)
-    monkeypatch.setattr("loanrisk.plans.report_jobs.GRID", [(1.0, "rbf", 5.0)])
+def rows_given_to(monkeypatch, step: str, job, *inputs):
+    """The rows that ``job`` passes to ``step``, with tasks of few loans."""
+    def kept(rows, *args, **settings):
+        raise Reached(rows)
+
     monkeypatch.setattr("loanrisk.sources.workspace.FIT_ROWS", 20)
-    svm_grid_search(spark, small_dir)
-    assert all(largest_part(rows) <= rows.count() / 4 for rows in seen)
+    monkeypatch.setattr(step, kept)
+    with pytest.raises(Reached) as found:
+        job(*inputs)
+    return found.value.args[0]
+
+
+def test_the_grid_search_lifts_evenly_spread_loans(spark, small_dir, monkeypatch):
+    rows = rows_given_to(monkeypatch, "loanrisk.plans.report_jobs.cut_lineage", svm_grid_search, spark, small_dir)
+    assert "rff" in rows.columns
+    assert largest_part(rows) <= rows.count() / 4
+
+
+def test_the_out_of_fold_svm_is_fitted_on_even_partitions(spark, small_dir, monkeypatch):
+    rows = rows_given_to(monkeypatch, "loanrisk.plans.report_jobs.out_of_fold", svm_out_of_fold_scoring, spark, small_dir)
+    assert largest_part(rows) <= rows.count() / 4
