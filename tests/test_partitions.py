@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loanrisk.operators.learners import linear_svm_model, random_forest_model
-from loanrisk.plans.model_jobs import random_forest_scores, rbf_svm_scores
+from loanrisk.plans.model_jobs import boosted_trees_scores, random_forest_scores, rbf_svm_scores
 from loanrisk.plans.report_jobs import svm_grid_search, svm_out_of_fold_scoring
 from loanrisk.sources.workspace import spread
 
@@ -71,3 +71,8 @@ def test_the_grid_search_lifts_evenly_spread_loans(spark, small_dir, monkeypatch
 def test_the_out_of_fold_svm_is_fitted_on_even_partitions(spark, small_dir, monkeypatch):
     rows = rows_given_to(monkeypatch, "loanrisk.plans.report_jobs.out_of_fold", svm_out_of_fold_scoring, spark, small_dir)
     assert largest_part(rows) <= rows.count() / 4
+
+
+def test_boosted_trees_are_fitted_on_even_partitions(spark, small_dir, monkeypatch):
+    rows = rows_given_to(monkeypatch, "loanrisk.plans.model_jobs.early_stopped_gbt", boosted_trees_scores, spark, small_dir)
+    assert largest_part(rows) <= rows.count() / 4
