@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import functions as F
 
 from loanrisk.operators.learners import linear_svm_model, random_forest_model
 from loanrisk.plans.model_jobs import boosted_trees_scores, random_forest_scores, rbf_svm_scores
 from loanrisk.plans.report_jobs import svm_grid_search, svm_out_of_fold_scoring
-from loanrisk.sources.workspace import spread
+from loanrisk.sources.workspace import cut_lineage, spread
 
 
 def test_spread_bounds_the_rows_of_a_partition(spark):
@@ -76,3 +79,12 @@ def test_the_out_of_fold_svm_is_fitted_on_even_partitions(spark, small_dir, monk
 def test_boosted_trees_are_fitted_on_even_partitions(spark, small_dir, monkeypatch):
     rows = rows_given_to(monkeypatch, "loanrisk.plans.model_jobs.early_stopped_gbt", boosted_trees_scores, spark, small_dir)
     assert largest_part(rows) <= rows.count() / 4
+
+
+def test_checkpoints_carry_no_inferred_constraints(spark):
+    rows = spark.range(5).select("id", *[(F.col("id") + i).alias(f"c{i}") for i in range(3)]).where("c1 > 1")
+    with ThreadPoolExecutor(3) as pool:
+        kept = list(pool.map(cut_lineage, [rows.select("*") for _ in range(3)]))
+    assert [k.count() for k in kept] == [4] * 3
+    assert all(k._jdf.queryExecution().analyzed().constraints().isEmpty() for k in kept)
+    assert spark.conf.get("spark.sql.constraintPropagation.enabled") == "true"
