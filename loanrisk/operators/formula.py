@@ -13,6 +13,7 @@ import json
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.operators.boosting import as_array
-from loanrisk.operators.metrics import roc_auc
 
 #: A cell holds the numbers that agree in sign, exponent and the first eight binary digits.
 CELL_SHIFT = 44
+#: Loans that a task evaluates together.  Fewer would repeat the same cells in more counts.
+TOGETHER = 200_000
+#: An exact AUC sorts ranges of outputs with about this many loans each, shaped by the outputs of some loans.
+RANGE_ROWS, SHAPING_ROWS = 100_000, 10_000
 #: Scores closer than this are equal.
 DIGITS = 12
 BINARY = ("add", "sub", "mul")
@@ -198,31 +202,49 @@ class AucFitness:
             as_array(features).alias("x"), F.col(label).cast("int").alias("label"))
 
     def _each(self, formulas, schema: str, found) -> DataFrame:
-        """What ``found(output, label)`` gives for every formula and batch of loans, as rows of ``schema``."""
+        """What ``found(formula, output, label)`` gives for every formula and up to ``TOGETHER`` loans of a task, as rows of ``schema``."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                label = batch.column("label").to_numpy()
-                columns = np.ascontiguousarray(batch.column("x").flatten().to_numpy().reshape(len(label), -1).T)
+            for label, columns in joined(batches, TOGETHER):
                 for number, t in enumerate(formulas):
                     out = values(t, columns) + 0.0  # no negative zero
                     there = ~np.isnan(out)
-                    parts = found(out[there], label[there])
+                    parts = found(number, out[there], label[there])
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts[0]), number)), *map(pa.array, parts)], names)
 
         names = ["formula", *(field.split()[0] for field in schema.split(", "))]
         return self.rows.mapInArrow(run, f"formula long, {schema}")
 
+    @cached_property
+    def _shape(self) -> tuple[int, np.ndarray]:
+        """How many ranges the outputs of a formula are cut into, and the features of some loans, a line each."""
+        count = self.rows.count()
+        some = self.rows.select("x").sample(min(1.0, SHAPING_ROWS / max(count, 1)), seed=7).toPandas()["x"]
+        return -(-count // RANGE_ROWS), np.stack(some.to_numpy()).T if len(some) else np.zeros((0, 0))
+
+    def _range_ends(self, t) -> np.ndarray:
+        """Where the ranges of a formula's outputs meet, so that each has about as many loans."""
+        ranges, some = self._shape
+        out = values(t, some) + 0.0 if some.size else np.zeros(0)
+        out = np.sort(out[~np.isnan(out)])
+        return np.unique(out[len(out) * np.arange(1, ranges) // ranges]) if len(out) else out
+
     def exact(self, formulas) -> list[float]:
-        outputs = self._each(formulas, "output double, label int", lambda out, label: (out, label))
-        auc = {r["formula"]: r["auc"] for r in roc_auc(outputs, "label", "output", by=["formula"]).collect()}
-        return [0.5 if auc.get(i) is None else float(auc[i]) for i in range(len(formulas))]
+        ends = [self._range_ends(t) for t in formulas]
+        parts = self._each(formulas, "range long, counts binary", lambda number, out, label: count_outputs(out, label, ends[number]))
+        ranges = parts.groupBy("formula", "range").applyInArrow(
+            rank_range, "formula long, range long, bad double, good double, won double")
+        below = Window.partitionBy("formula").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+        won = F.col("won") + F.col("bad") * F.coalesce(F.sum("good").over(below), F.lit(0.0))
+        sums = ranges.select("formula", "bad", "good", won.alias("won")).groupBy("formula").agg(
+            *[F.sum(c).alias(c) for c in ("bad", "good", "won")])
+        auc = {r["formula"]: r["won"] / (r["bad"] * r["good"]) for r in sums.where("bad * good > 0").collect()}
+        return [auc.get(i, 0.5) for i in range(len(formulas))]
 
     def bounds(self, formulas) -> list[tuple[float, float]]:
         """Least and greatest AUC that the counts per cell allow; equal if no cell mixes different outputs."""
-        cells = self._each(formulas, "cell long, bad long, good long, low double, high double", count_cells)
+        cells = self._each(formulas, "cell long, bad long, good long, low double, high double",
+                           lambda _, out, label: count_cells(out, label))
         counts = cells.groupBy("formula", "cell").agg(
             F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.min("low").alias("low"), F.max("high").alias("high"))
         # A formula has at most 2**20 cells, however many loans there are.
@@ -242,6 +264,20 @@ class AucFitness:
         return [bound(found.get(i)) for i in range(len(formulas))]
 
 
+def joined(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Labels and features, a line each, of batches put together until they have ``most`` loans."""
+    labels, parts = [], []
+    for batch in batches:
+        if batch.num_rows:
+            labels.append(batch.column("label").to_numpy())
+            parts.append(batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1).T)
+        if sum(map(len, labels)) >= most:
+            yield np.concatenate(labels), np.concatenate(parts, 1)
+            labels, parts = [], []
+    if labels:
+        yield np.concatenate(labels), np.concatenate(parts, 1)
+
+
 def count_cells(out: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
     """cell, defaults, others, least and greatest output: outputs counted in cells that keep their order."""
     order = np.argsort(out)
@@ -253,3 +289,32 @@ def count_cells(out: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
         return cell, cell, cell, out, out
     total, n = np.add.reduceat(bad.astype(np.int64), starts), np.diff(starts, append=len(out))
     return cell[starts], total, n - total, out[starts], out[starts + n - 1]
+
+
+def _first_of_equals(found: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts."""
+    return np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+
+
+def count_outputs(out: np.ndarray, label: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """range, and packed its outputs in order, each with its defaults and others."""
+    order = np.argsort(out)
+    out, bad = out[order], label[order] == 1
+    starts = _first_of_equals(out)
+    if not len(starts):
+        return starts, []
+    total, n = np.add.reduceat(bad.astype(float), starts), np.diff(starts, append=len(out))
+    place = np.searchsorted(ends, out[starts], "right")
+    first = _first_of_equals(place)
+    return place[first], [part.tobytes() for part in np.split(np.stack([out[starts], total, n - total]), first[1:], 1)]
+
+
+def rank_range(parts: pa.Table) -> pa.Table:
+    """Defaults and others of a range, and how many pairs in it the defaults win; ties count half."""
+    out, bad, good = np.concatenate([np.frombuffer(c).reshape(3, -1) for c in parts["counts"].to_pylist()], 1)
+    order = np.argsort(out)
+    starts = _first_of_equals(out[order])
+    bad, good = np.add.reduceat(bad[order], starts), np.add.reduceat(good[order], starts)
+    won = (bad * (np.cumsum(good) - good / 2)).sum()
+    keys = parts.slice(0, 1).select(["formula", "range"])
+    return pa.table([*keys.columns, *([float(x)] for x in (bad.sum(), good.sum(), won))], ["formula", "range", "bad", "good", "won"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators.formula import AucFitness, FormulaSearch, SearchSettings, height, to_column
 from loanrisk.operators.impute import knn_impute
+from loanrisk.operators.metrics import roc_auc
 from loanrisk.operators.ordering import running_totals, with_ordinal
 from loanrisk.operators.splits import holdout_split, kfold, stratified_kfold
 from loanrisk.operators.transforms import MeanFiller, Standardizer, VocabularyEncoder, VocabularyModel
@@ -226,3 +227,19 @@ def test_boosted_prefix_equals_shorter_fit(spark):
     assert imp == pytest.approx(expected, abs=1e-12) and sum(imp) == pytest.approx(1.0)
     full = boosted_prefix_probability(long_run, 8, data, "features", "p").select("k", "p")
     assert full.count() == 410
+
+
+def test_exact_formula_auc_over_many_ranges(spark, monkeypatch):
+    # Made-up loans with ties, missing and infinite numbers.
+    monkeypatch.setattr("loanrisk.operators.formula.RANGE_ROWS", 90)
+    monkeypatch.setattr("loanrisk.operators.formula.TOGETHER", 100)
+    values = [(None if i % 11 == 0 else float("inf") if i % 97 == 0 else float(i * 37 % 50), (i * 53 % 101) / 7, int(i * 29 % 17 < 5))
+              for i in range(900)]
+    rows = spark.createDataFrame(values, "x0 double, x1 double, label int").repartition(3)
+    formulas = [("x", 0), ("x", 1), ("mul", ("x", 0), ("x", 1)), ("neg", ("sub", ("x", 0), ("x", 1))), ("c", 0.5)]
+    fitness = AucFitness(rows, ["x0", "x1"], "label")
+    assert fitness._shape[0] == 10
+    want = [roc_auc(rows.withColumn("s", to_column(t, ["x0", "x1"])), "label", "s").first()["auc"] for t in formulas]
+    assert fitness.exact(formulas) == want
+    assert AucFitness(rows.where("label = 1"), ["x0", "x1"], "label").exact(formulas[:1]) == [0.5]
+    assert AucFitness(rows.limit(0), ["x0", "x1"], "label").exact(formulas[:1]) == [0.5]
